@@ -58,6 +58,20 @@ def latest_rows(history: DataFrame) -> DataFrame:
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+TIME_CHUNK = "_time"
+
+
+def by_booking_hour(observations: DataFrame, chunk_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Observations hash-partitioned by (booking, capture-time chunk).
+
+    All lag-based histories window on exactly this partitioning, so one
+    exchange serves the four of them, and a booking polled all day long is
+    spread over as many tasks as it has chunks.
+    """
+    chunked = observations.withColumn(TIME_CHUNK, time_chunk(F.col("checked"), chunk_seconds))
+    return chunked.repartition("inmate_id", TIME_CHUNK)
+
+
 def _history(
     observations: DataFrame,
     attribute: str,
@@ -66,14 +80,15 @@ def _history(
     stored: DataFrame | None,
     chunk_seconds: int,
 ) -> DataFrame:
+    if TIME_CHUNK not in observations.columns:
+        observations = by_booking_hour(observations, chunk_seconds)
     rows = observations.where(qualifies(attribute)).select(
-        "poll_id", "inmate_id", time_chunk(F.col("checked"), chunk_seconds).alias("_time"),
-        *[v.alias(k) for k, v in values.items()]
+        "poll_id", "inmate_id", TIME_CHUNK, *[v.alias(k) for k, v in values.items()]
     )
     seeds = None
     if stored is not None:
         seeds = latest_rows(stored.select("poll_id", "inmate_id", *compare))
-    out = change_rows(rows, ["inmate_id"], "poll_id", compare, F.col("_time"), seeds)
+    out = change_rows(rows, ["inmate_id"], "poll_id", compare, TIME_CHUNK, seeds)
     return out.select("poll_id", "inmate_id", *values)
 
 
@@ -141,8 +156,9 @@ HISTORY_BUILDERS = {
 
 
 def build_histories(observations: DataFrame, stored: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
-    """New rows of all five histories from one set of observations."""
-    return {name: build(observations, stored.get(name)) for name, build in HISTORY_BUILDERS.items()}
+    """New rows of all five histories from one set of observations, sharing one exchange."""
+    chunked = by_booking_hour(observations)
+    return {name: build(chunked, stored.get(name)) for name, build in HISTORY_BUILDERS.items()}
 
 
 def all_histories(histories: dict[str, DataFrame]) -> DataFrame:

@@ -23,6 +23,7 @@ from custodia.functions import fields as fld
 from custodia.functions import text as txt
 from custodia.operators.page_cells import page_cells
 from custodia.schemas import OBSERVATIONS, RAW_FIELDS
+from custodia.session import ensure_python_stage
 from custodia.sources.tables import CAPTURE_COLUMNS
 
 OBSERVATION_COLUMNS = tuple(f.name for f in OBSERVATIONS.fields)
@@ -59,6 +60,7 @@ def spread_for_python(df: DataFrame) -> DataFrame:
 
 def _cells(fetches: DataFrame) -> DataFrame:
     """Capture columns plus ``_cells``, the raw cells of status-200 pages (else NULL)."""
+    ensure_python_stage(fetches.sparkSession)
     rows = spread_for_python(fetches.select(*CAPTURE_COLUMNS, "html"))
     html = F.when(F.col("http_status") == 200, F.col("html"))
     return rows.select(*CAPTURE_COLUMNS, page_cells(html).alias("_cells"))

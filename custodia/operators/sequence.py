@@ -47,36 +47,43 @@ def with_previous(
     key: Sequence[str],
     order: str,
     values: Sequence[str],
-    chunk: Column,
+    chunk: Column | str,
     seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_prev``, a struct of ``order`` and ``values`` of the row before each row.
 
     The first row of a key gets its seed (or NULL). With seeds, ``_seed`` holds
-    the key's seed for every row (or NULL). ``chunk`` must not decrease along
-    ``order`` within a key.
+    the key's seed for every row (or NULL). ``chunk`` (an expression, or the
+    name of an existing column) must not decrease along ``order`` within a key.
+    Passing a column name lets inputs already partitioned by (key, chunk) skip
+    the shuffle.
     """
     key = list(key)
     fields = [order, *values]
-    rows = df.withColumn(CHUNK, chunk)
-    in_chunk = Window.partitionBy(*key, CHUNK).orderBy(order)
+    if isinstance(chunk, str):
+        rows, chunk_name = df, chunk
+    else:
+        rows, chunk_name = df.withColumn(CHUNK, chunk), CHUNK
+    in_chunk = Window.partitionBy(*key, chunk_name).orderBy(order)
     rows = rows.withColumn(PREV, F.lag(F.struct(*fields)).over(in_chunk))
 
-    tails = rows.groupBy(*key, CHUNK).agg(F.max_by(F.struct(*fields), F.col(order)).alias("_tail"))
+    tails = rows.groupBy(*key, chunk_name).agg(F.max_by(F.struct(*fields), F.col(order)).alias("_tail"))
     if seeds is not None:
-        seed_rows = seeds.select(*key, F.lit(SEED_CHUNK).cast("long").alias(CHUNK), F.struct(*fields).alias("_tail"))
+        seed_rows = seeds.select(
+            *key, F.lit(SEED_CHUNK).cast("long").alias(chunk_name), F.struct(*fields).alias("_tail")
+        )
         tails = tails.unionByName(seed_rows)
-    along = Window.partitionBy(*key).orderBy(CHUNK)
+    along = Window.partitionBy(*key).orderBy(chunk_name)
     carry = tails.withColumn("_carry", F.lag("_tail").over(along))
-    carry_cols = [*key, CHUNK, "_carry"]
+    carry_cols = [*key, chunk_name, "_carry"]
     if seeds is not None:
         whole = Window.partitionBy(*key)
-        carry = carry.withColumn(SEED, F.max(F.when(F.col(CHUNK) == F.lit(SEED_CHUNK), F.col("_tail"))).over(whole))
-        carry = carry.where(F.col(CHUNK) != F.lit(SEED_CHUNK))
+        is_seed = F.col(chunk_name) == F.lit(SEED_CHUNK)
+        carry = carry.withColumn(SEED, F.max(F.when(is_seed, F.col("_tail"))).over(whole)).where(~is_seed)
         carry_cols.append(SEED)
-    out = rows.join(carry.select(*carry_cols), on=[*key, CHUNK], how="left")
-    out = out.withColumn(PREV, F.coalesce(F.col(PREV), F.col("_carry"))).drop("_carry", CHUNK)
-    return out
+    out = rows.join(carry.select(*carry_cols), on=[*key, chunk_name], how="left")
+    out = out.withColumn(PREV, F.coalesce(F.col(PREV), F.col("_carry"))).drop("_carry")
+    return out.drop(CHUNK) if chunk_name == CHUNK else out
 
 
 def change_rows(
@@ -84,7 +91,7 @@ def change_rows(
     key: Sequence[str],
     order: str,
     compare: Sequence[str],
-    chunk: Column,
+    chunk: Column | str,
     seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Rows whose ``compare`` values differ (NULLs equal) from the previous row's.

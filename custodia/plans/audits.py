@@ -74,3 +74,47 @@ def read_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables as views) for the archive checks above.
+DUPLICATE_CAPTURES_SQL = """
+SELECT fetch_id, count(*) AS copies, any_value(requested_id) AS requested_id, any_value(fetched_at) AS fetched_at
+FROM fetches GROUP BY fetch_id HAVING count(*) > 1
+"""
+
+LATE_CAPTURES_SQL = """
+WITH c AS (SELECT DISTINCT fetch_id, requested_id, fetched_at, archived_at FROM fetches)
+SELECT fetch_id, requested_id, fetched_at, archived_at,
+       CAST(floor((epoch_us(archived_at) - epoch_us(fetched_at)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM c
+WHERE EXISTS (SELECT 1 FROM c AS n
+              WHERE n.requested_id = c.requested_id AND n.fetch_id > c.fetch_id AND n.archived_at < c.archived_at)
+"""
+
+CAPTURE_VALIDATION_SQL = """
+WITH per_id AS (
+  SELECT fetch_id, count(*) AS n_rows, any_value(source) AS source, any_value(requested_id) AS requested_id,
+         any_value(http_status) AS http_status, any_value(fetched_at) AS fetched_at,
+         any_value(archived_at) AS archived_at, bool_or(html IS NOT NULL) AS has_html
+  FROM fetches GROUP BY fetch_id
+), typed AS (
+  SELECT *, CASE WHEN regexp_matches(requested_id, '^[0-9]{4}-[0-9]{4}[0-9]+$')
+                 THEN CAST(try_strptime(substr(requested_id, 1, 9), '%Y-%m%d') AS DATE) END AS id_day
+  FROM per_id
+)
+SELECT fetch_id, 'repeated' AS failed_check FROM typed WHERE n_rows > 1
+UNION ALL SELECT fetch_id, 'bad_source' FROM typed WHERE source IS NULL OR source NOT IN ('intake', 'poll')
+UNION ALL SELECT fetch_id, 'bad_id' FROM typed
+  WHERE requested_id IS NULL OR NOT regexp_matches(requested_id, '^[0-9]{4}-[0-9]{4}[0-9]{3,}$') OR id_day IS NULL
+UNION ALL SELECT fetch_id, 'missing_page' FROM typed WHERE http_status = 200 AND NOT has_html
+UNION ALL SELECT fetch_id, 'unexpected_page' FROM typed WHERE http_status <> 200 AND has_html
+UNION ALL SELECT fetch_id, 'archived_early' FROM typed WHERE archived_at < fetched_at
+UNION ALL SELECT fetch_id, 'other_day' FROM typed
+  WHERE source = 'intake' AND id_day <> CAST(timezone('America/Chicago', fetched_at) AS DATE)
+"""
+
+READ_STORED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_row_count"
+    for name in STORED
+)

@@ -156,3 +156,28 @@ def page_id_mismatches(spark: SparkSession, root: str) -> DataFrame:
     parsed = Captures(spark, root, materialize=False).parsed
     obs = parsed.where((F.col("http_status") == 200) & F.col("reason").isNull() & (F.col("source") == "poll"))
     return obs.where(F.col("inmate_id") != F.col("requested_id")).select("fetch_id", "requested_id", "inmate_id", "fetched_at")
+
+
+# Reference SQL (DuckDB, tables as views) for the parse-free jobs above.
+CLASSIFY_RESPONSES_SQL = """
+SELECT DISTINCT fetch_id, source, requested_id,
+       CASE WHEN http_status = 200 AND html IS NOT NULL THEN 'present'
+            WHEN http_status = 500 THEN 'absent' ELSE 'error' END AS outcome
+FROM fetches
+"""
+
+BOOKING_IDS_SQL = """
+WITH c AS (SELECT DISTINCT fetch_id, requested_id, fetched_at FROM fetches),
+p AS (
+  SELECT fetch_id, CAST(timezone('America/Chicago', fetched_at) AS DATE) AS local_day,
+         CASE WHEN regexp_matches(requested_id, '^[0-9]{4}-[0-9]{4}[0-9]+$')
+              THEN CAST(try_strptime(substr(requested_id, 1, 9), '%Y-%m%d') AS DATE) END AS id_day,
+         CASE WHEN regexp_matches(requested_id, '^[0-9]{4}-[0-9]{4}[0-9]+$')
+              THEN TRY_CAST(substr(requested_id, 10) AS BIGINT) END AS seq
+  FROM c
+)
+SELECT fetch_id, local_day, id_day, seq,
+       CASE WHEN id_day IS NOT NULL AND seq IS NOT NULL THEN strftime(id_day, '%Y-%m%d') || printf('%03d', seq) END
+         AS canonical_id
+FROM p
+"""

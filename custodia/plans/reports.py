@@ -176,3 +176,17 @@ def visit_cadence(spark: SparkSession, root: str) -> DataFrame:
     span = (F.unix_micros("last_at") - F.unix_micros("first_at")) / F.lit(1_000_000.0)
     mean = F.when(F.col("polls") > 1, span / (F.col("polls") - 1))
     return per.select("requested_id", "polls", "first_at", "last_at", "max_gap_seconds", mean.alias("mean_gap_seconds"))
+
+
+# Reference SQL (DuckDB, tables as views) for the poll cadence report.
+VISIT_CADENCE_SQL = """
+WITH c AS (SELECT DISTINCT fetch_id, requested_id, fetched_at FROM fetches
+           WHERE source = 'poll' AND http_status IN (200, 500)),
+g AS (SELECT *, lag(fetched_at) OVER (PARTITION BY requested_id ORDER BY fetch_id) AS prev FROM c)
+SELECT requested_id, count(*) AS polls, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+       CAST(max(floor((epoch_us(fetched_at) - epoch_us(prev)) / 1000000.0)) AS BIGINT) AS max_gap_seconds,
+       CASE WHEN count(*) > 1
+            THEN (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1000000.0 / (count(*) - 1) END
+         AS mean_gap_seconds
+FROM g GROUP BY requested_id
+"""

@@ -139,6 +139,14 @@ OBSERVATIONS = T.StructType(
     ]
 )
 
+# Typed captures: one per fetch_id, capture columns plus the typed page and the
+# reason it could not become an observation (NULL when it did, or not a page).
+TYPED_CAPTURES = T.StructType(
+    [f for f in FETCHES.fields if f.name != "html"]
+    + [f for f in OBSERVATIONS.fields if f.name not in ("poll_id", "source", "checked")]
+    + [T.StructField("reason", T.StringType())]
+)
+
 # The seven stored tables, in the order they are provisioned.
 STORED = {
     "inmate": INMATE,

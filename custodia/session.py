@@ -62,10 +62,15 @@ def ship_package(spark: SparkSession) -> str:
 
     import custodia
 
+    import tempfile
+
     package_dir = os.path.dirname(os.path.abspath(custodia.__file__))
-    target = work_dir(spark, "py")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local_target, exist_ok=True)
+    try:
+        target = work_dir(spark, "py")
+        local_target = target[len("file:"):] if target.startswith("file:") else target
+        os.makedirs(local_target, exist_ok=True)
+    except RuntimeError:
+        local_target = tempfile.mkdtemp(prefix="custodia-py-")
     archive = os.path.join(local_target, "custodia.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
@@ -75,3 +80,14 @@ def ship_package(spark: SparkSession) -> str:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     return archive
+
+
+SHIPPED_FLAG = "spark.custodia.package.shipped"
+
+
+def ensure_python_stage(spark: SparkSession) -> None:
+    """Ship the package to executors once per session before the first Python stage."""
+    if spark.conf.get(SHIPPED_FLAG, "false") == "true":
+        return
+    ship_package(spark)
+    spark.conf.set(SHIPPED_FLAG, "true")
