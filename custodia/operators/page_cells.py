@@ -159,12 +159,30 @@ def extract_cells_from_html(html: str | None) -> dict:
     return out
 
 
+CELL_NAMES = tuple(f.name for f in CELLS.fields)
+
+
 @F.pandas_udf(CELLS)
 def _extract_cells_udf(html: pd.Series) -> pd.DataFrame:
-    rows = [extract_cells_from_html(h) for h in html]
-    return pd.DataFrame(rows, columns=[f.name for f in CELLS.fields])
+    columns: dict[str, list] = {name: [] for name in CELL_NAMES}
+    for page in html:
+        cells = extract_cells_from_html(page)
+        for name in CELL_NAMES:
+            columns[name].append(cells[name])
+    return pd.DataFrame(columns, columns=list(CELL_NAMES))
 
 
 def page_cells(html: Column) -> Column:
-    """Struct of the fourteen raw cells plus ``missing``, from a page's HTML."""
+    """Struct of the fourteen raw cells plus ``missing``, from a page's HTML.
+
+    The first use in a session ships this package to the executors, whose
+    Python workers run the parser.
+    """
+    from pyspark.sql import SparkSession
+
+    from custodia.session import ensure_python_stage
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ensure_python_stage(active)
     return _extract_cells_udf(html)
