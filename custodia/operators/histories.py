@@ -60,67 +60,112 @@ def latest_rows(history: DataFrame) -> DataFrame:
 
 TIME_CHUNK = "_time"
 
+# The four histories kept by comparing with the previous value: for each, the
+# attribute that qualifies an observation, the stored columns in order, the
+# observation expressions that fill them, and how many leading columns are
+# compared (the rest are carried along).
+SEQUENCED = {
+    "inmate_charges": ("charges", ("statute", "description"), 1),
+    "inmate_bond": ("bond", ("amount", "status"), 2),
+    "visitation": ("visitation", ("visitation",), 1),
+    "jail_location": ("housing", ("location",), 1),
+}
 
-def by_booking_hour(observations: DataFrame, chunk_seconds: int = HOUR_SECONDS) -> DataFrame:
-    """Observations hash-partitioned by (booking, capture-time chunk).
 
-    All lag-based histories window on exactly this partitioning, so one
-    exchange serves the four of them, and a booking polled all day long is
-    spread over as many tasks as it has chunks.
-    """
-    chunked = observations.withColumn(TIME_CHUNK, time_chunk(F.col("checked"), chunk_seconds))
-    return chunked.repartition("inmate_id", TIME_CHUNK)
+def _observed_values(name: str) -> list[Column]:
+    c = F.col
+    if name == "inmate_charges":
+        return [txt.statute(c("charges")), txt.description(c("charges"))]
+    if name == "inmate_bond":
+        return [c("bail_amount").cast("string"), c("bail_status")]
+    if name == "visitation":
+        return [c("visiting_information")]
+    return [c("housing_location")]
+
+
+def _stored_values(name: str, table: DataFrame) -> DataFrame:
+    """A stored history as (history, inmate_id, poll_id, v1, v2, carry)."""
+    cols = SEQUENCED[name][1]
+    vals = [F.col(k).cast("string") for k in cols]
+    compared = SEQUENCED[name][2]
+    v = (vals[:compared] + [F.lit(None).cast("string")] * 2)[:2]
+    carry = vals[compared] if len(vals) > compared else F.lit(None).cast("string")
+    return table.select(
+        F.lit(name).alias("history"), "inmate_id", "poll_id", v[0].alias("v1"), v[1].alias("v2"), carry.alias("carry")
+    )
 
 
-def _history(
+def sequenced_histories(
     observations: DataFrame,
-    attribute: str,
-    values: dict[str, Column],
-    compare: list[str],
-    stored: DataFrame | None,
-    chunk_seconds: int,
-) -> DataFrame:
-    if TIME_CHUNK not in observations.columns:
-        observations = by_booking_hour(observations, chunk_seconds)
-    rows = observations.where(qualifies(attribute)).select(
-        "poll_id", "inmate_id", TIME_CHUNK, *[v.alias(k) for k, v in values.items()]
-    )
+    stored: dict[str, DataFrame | None],
+    names=tuple(SEQUENCED),
+    chunk_seconds: int = HOUR_SECONDS,
+) -> dict[str, DataFrame]:
+    """New rows of the value-compared histories, all in one pass.
+
+    Each observation becomes one row per history it qualifies for, as
+    (history, booking, poll_id, compared values, carried value); these are
+    shuffled once by (history, booking, capture-hour chunk), and one change
+    detection seeded by the latest stored row of each history and booking
+    serves all of them. A booking polled all day long is spread over as many
+    tasks as it has chunks.
+    """
+    c = F.col
+    entries = []
+    for name in names:
+        attribute, cols, compared = SEQUENCED[name]
+        vals = _observed_values(name)
+        v = (vals[:compared] + [F.lit(None).cast("string")] * 2)[:2]
+        carry = vals[compared] if len(vals) > compared else F.lit(None).cast("string")
+        entries.append(
+            F.when(qualifies(attribute), F.struct(F.lit(name).alias("history"), v[0].alias("v1"), v[1].alias("v2"), carry.alias("carry")))
+        )
+    rows = observations.select(
+        "poll_id", "inmate_id", time_chunk(c("checked"), chunk_seconds).alias(TIME_CHUNK),
+        F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_e"),
+    ).select("poll_id", "inmate_id", TIME_CHUNK, "_e.history", "_e.v1", "_e.v2", "_e.carry")
+    rows = rows.repartition("history", "inmate_id", TIME_CHUNK)
     seeds = None
-    if stored is not None:
-        seeds = latest_rows(stored.select("poll_id", "inmate_id", *compare))
-    out = change_rows(rows, ["inmate_id"], "poll_id", compare, TIME_CHUNK, seeds)
-    return out.select("poll_id", "inmate_id", *values)
+    tables = [_stored_values(n, stored[n]) for n in names if stored.get(n) is not None]
+    if tables:
+        union = tables[0]
+        for t in tables[1:]:
+            union = union.unionByName(t)
+        latest = union.groupBy("history", "inmate_id").agg(
+            F.max_by(F.struct("poll_id", "v1", "v2"), c("poll_id")).alias("_row")
+        )
+        seeds = latest.select("history", "inmate_id", "_row.poll_id", "_row.v1", "_row.v2")
+    changed = change_rows(rows, ["history", "inmate_id"], "poll_id", ["v1", "v2"], TIME_CHUNK, seeds)
+    out = {}
+    for name in names:
+        part = changed.where(c("history") == name)
+        cols, compared = SEQUENCED[name][1], SEQUENCED[name][2]
+        values = [c("v1"), c("v2")][:compared] + ([c("carry")] if len(cols) > compared else [])
+        schema_types = {"amount": "decimal(18,2)"}
+        out[name] = part.select(
+            "poll_id", "inmate_id", *[v.cast(schema_types.get(k, "string")).alias(k) for k, v in zip(cols, values)]
+        )
+    return out
 
 
-def charge_history(
-    observations: DataFrame, stored: DataFrame | None, chunk_seconds: int = HOUR_SECONDS
-) -> DataFrame:
+def charge_history(observations: DataFrame, stored: DataFrame | None) -> DataFrame:
     """New ``inmate_charges`` rows: the first charge, stored when the statute changes."""
-    tokens = F.col("charges")
-    values = {"statute": txt.statute(tokens), "description": txt.description(tokens)}
-    return _history(observations, "charges", values, ["statute"], stored, chunk_seconds)
+    return sequenced_histories(observations, {"inmate_charges": stored}, ("inmate_charges",))["inmate_charges"]
 
 
-def bond_history(observations: DataFrame, stored: DataFrame | None, chunk_seconds: int = HOUR_SECONDS) -> DataFrame:
+def bond_history(observations: DataFrame, stored: DataFrame | None) -> DataFrame:
     """New ``inmate_bond`` rows: amount or no-bond status, one shared sequence."""
-    values = {"amount": F.col("bail_amount"), "status": F.col("bail_status")}
-    return _history(observations, "bond", values, ["amount", "status"], stored, chunk_seconds)
+    return sequenced_histories(observations, {"inmate_bond": stored}, ("inmate_bond",))["inmate_bond"]
 
 
-def visitation_history(
-    observations: DataFrame, stored: DataFrame | None, chunk_seconds: int = HOUR_SECONDS
-) -> DataFrame:
+def visitation_history(observations: DataFrame, stored: DataFrame | None) -> DataFrame:
     """New ``visitation`` rows, ignoring the placeholder but keeping empty text."""
-    values = {"visitation": F.col("visiting_information")}
-    return _history(observations, "visitation", values, ["visitation"], stored, chunk_seconds)
+    return sequenced_histories(observations, {"visitation": stored}, ("visitation",))["visitation"]
 
 
-def housing_history(
-    observations: DataFrame, stored: DataFrame | None, chunk_seconds: int = HOUR_SECONDS
-) -> DataFrame:
+def housing_history(observations: DataFrame, stored: DataFrame | None) -> DataFrame:
     """New ``jail_location`` rows, ignoring blank locations."""
-    values = {"location": F.col("housing_location")}
-    return _history(observations, "housing", values, ["location"], stored, chunk_seconds)
+    return sequenced_histories(observations, {"jail_location": stored}, ("jail_location",))["jail_location"]
 
 
 def court_sightings(observations: DataFrame) -> DataFrame:
@@ -156,9 +201,10 @@ HISTORY_BUILDERS = {
 
 
 def build_histories(observations: DataFrame, stored: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
-    """New rows of all five histories from one set of observations, sharing one exchange."""
-    chunked = by_booking_hour(observations)
-    return {name: build(chunked, stored.get(name)) for name, build in HISTORY_BUILDERS.items()}
+    """New rows of all five histories from one set of observations."""
+    out = sequenced_histories(observations, stored)
+    out["court_date"] = court_date_history(observations, stored.get("court_date"))
+    return {name: out[name] for name in HISTORY_BUILDERS}
 
 
 def all_histories(histories: dict[str, DataFrame]) -> DataFrame:

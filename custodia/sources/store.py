@@ -52,7 +52,9 @@ ROWS_SCHEMA = T.StructType(
     [T.StructField(name, schema) for name, schema in STORE_TABLES.items()]
     + [T.StructField("batch", T.StringType()), T.StructField("table_name", T.StringType())]
 )
-MARKER_SCHEMA = T.StructType([T.StructField("rows", T.LongType()), T.StructField("batch", T.StringType())])
+# A marker names a completed batch and its kind: "load", or "repair" for a batch
+# that rebuilt some bookings (so readers must hide those bookings' older rows).
+MARKER_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("batch", T.StringType())])
 
 
 class Store:
@@ -64,35 +66,55 @@ class Store:
         self.base = base
 
     # -- reading ---------------------------------------------------------
-    def completed(self) -> list[str]:
-        """Ids of completed batches, in load order (a short list: one per batch)."""
+    def _markers(self) -> list[tuple[str, str]]:
         try:
             markers = self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.path}/completed")
-            return sorted(r["batch"] for r in markers.select("batch").distinct().collect())
+            return sorted({(r["batch"], r["kind"]) for r in markers.collect()})
         except AnalysisException:
             return []
 
+    def completed(self) -> list[str]:
+        """Ids of completed batches, in load order (a short list: one per batch)."""
+        return [b for b, _ in self._markers()]
+
+    def repairs(self) -> list[str]:
+        """Ids of completed repair batches."""
+        return [b for b, kind in self._markers() if kind == "repair"]
+
     def _rows(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(ROWS_SCHEMA).parquet(f"{self.path}/rows")
         except AnalysisException:
             return None
 
-    def appended(self, table: str, before: str | None = None, batches: list[str] | None = None) -> DataFrame:
-        """Rows of completed batches (optionally only those before ``before``) of one table."""
+    def appended(
+        self,
+        table: str,
+        before: str | None = None,
+        batches: list[str] | None = None,
+        rows: DataFrame | None = None,
+        repairs: list[str] | None = None,
+    ) -> DataFrame:
+        """Rows of completed batches (optionally only those before ``before``) of one table.
+
+        Rows of a booking that a later completed repair batch rebuilt are hidden.
+        """
         done = self.completed() if batches is None else batches
         if before is not None:
             done = [b for b in done if b < before]
-        rows = self._rows()
         schema = STORE_TABLES[table]
-        if rows is None or not done:
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        rows = self._rows() if rows is None else rows
+        if rows is None:
             return self.spark.createDataFrame([], schema)
         picked = rows.where((F.col("table_name") == table) & F.col("batch").isin(done))
-        if table in BOOKING_TABLES:
-            repairs = rows.where((F.col("table_name") == "repaired") & F.col("batch").isin(done)).select(
+        repair_ids = [b for b in (self.repairs() if repairs is None else repairs) if b in done]
+        if table in BOOKING_TABLES and repair_ids:
+            rebuilt = rows.where((F.col("table_name") == "repaired") & F.col("batch").isin(repair_ids)).select(
                 F.col("repaired.inmate_id").alias("_rid"), F.col("batch").alias("_rbatch")
             )
-            last_repair = repairs.groupBy("_rid").agg(F.max("_rbatch").alias("_rbatch"))
+            last_repair = rebuilt.groupBy("_rid").agg(F.max("_rbatch").alias("_rbatch"))
             picked = picked.join(last_repair, picked[f"{table}.inmate_id"] == F.col("_rid"), "left")
             picked = picked.where(F.col("_rbatch").isNull() | (F.col("batch") >= F.col("_rbatch")))
         return picked.select(f"{table}.*")
@@ -102,14 +124,24 @@ class Store:
             return self.spark.createDataFrame([], STORE_TABLES[table])
         return read_table(self.spark, self.base, table)
 
-    def table(self, table: str, before: str | None = None, batches: list[str] | None = None) -> DataFrame:
+    def table(
+        self,
+        table: str,
+        before: str | None = None,
+        batches: list[str] | None = None,
+        rows: DataFrame | None = None,
+        repairs: list[str] | None = None,
+    ) -> DataFrame:
         """The given rows plus the completed appended rows of one table."""
-        return self.given(table).unionByName(self.appended(table, before, batches))
+        return self.given(table).unionByName(self.appended(table, before, batches, rows, repairs))
 
     def state(self, before: str | None = None) -> dict[str, DataFrame]:
-        """Every table as left by the completed batches before ``before``."""
-        done = self.completed()
-        return {name: self.table(name, before, done) for name in STORE_TABLES}
+        """Every table as left by the completed batches before ``before`` (one store listing)."""
+        markers = self._markers()
+        done = [b for b, _ in markers]
+        repairs = [b for b, kind in markers if kind == "repair"]
+        rows = self._rows() if done else None
+        return {name: self.table(name, before, done, rows, repairs) for name in STORE_TABLES}
 
     # -- writing ---------------------------------------------------------
     def write(self, rows: dict[str, DataFrame], batch: F.Column | str, ids: list[str] | None = None) -> list[str]:
@@ -139,13 +171,13 @@ class Store:
         )
         if ids is None:
             ids = [batch] if isinstance(batch, str) else []
-        self.mark_complete(list(ids))
+        self.mark_complete(list(ids), "repair" if "repaired" in rows else "load")
         return sorted(ids)
 
-    def mark_complete(self, ids: list[str]) -> None:
+    def mark_complete(self, ids: list[str], kind: str = "load") -> None:
         if not ids:
             return
-        markers = self.spark.createDataFrame([(1, b) for b in ids], MARKER_SCHEMA)
+        markers = self.spark.createDataFrame([(kind, b) for b in ids], MARKER_SCHEMA)
         (
             markers.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -155,9 +187,12 @@ class Store:
 
     def visible_counts(self, tables=LOAD_TABLES) -> DataFrame:
         """Visible appended rows per table over all completed batches (repairs applied)."""
-        done = self.completed()
+        markers = self._markers()
+        done = [b for b, _ in markers]
+        repairs = [b for b, kind in markers if kind == "repair"]
+        rows = self._rows() if done else None
         parts = [
-            self.appended(t, batches=done).agg(F.count(F.lit(1)).alias("row_count")).select(
+            self.appended(t, batches=done, rows=rows, repairs=repairs).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(t).alias("table_name"), "row_count"
             )
             for t in tables
