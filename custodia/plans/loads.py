@@ -18,8 +18,6 @@ from custodia.operators import parse
 from custodia.operators.visits import register_bookings, visit_log
 from custodia.plans.context import Captures
 from custodia.schemas import HISTORIES, LOAD_TABLES, STORED
-
-STORED_TABLES = tuple(STORED)
 from custodia.session import work_dir
 from custodia.sources.store import STORE_TABLES, Store
 

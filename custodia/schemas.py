@@ -114,7 +114,6 @@ RAW_FIELDS = (
     "courthouse_location",
 )
 
-RAW_CELLS = T.StructType([T.StructField(name, T.StringType()) for name in RAW_FIELDS])
 
 OBSERVATIONS = T.StructType(
     [
