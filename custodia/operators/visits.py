@@ -33,7 +33,7 @@ def visit_log(parsed: DataFrame) -> DataFrame:
     )
 
 
-def register_bookings(observations: DataFrame, inmate: DataFrame) -> DataFrame:
+def register_bookings(observations: DataFrame, inmate: DataFrame, keep_poll_id: bool = False) -> DataFrame:
     """New ``inmate`` rows: each unregistered booking's first intake observation.
 
     First write wins: bookings already in ``inmate`` are never changed, and later
@@ -43,10 +43,11 @@ def register_bookings(observations: DataFrame, inmate: DataFrame) -> DataFrame:
     c = F.col
     intake = observations.where((c("source") == "intake") & c("weight").isNotNull())
     first = intake.groupBy("inmate_id").agg(
-        F.min_by(F.struct(*INMATE_COLUMNS, c("checked").alias("_created_at")), c("poll_id")).alias("_first")
+        F.min_by(F.struct(*INMATE_COLUMNS, c("checked").alias("_created_at"), "poll_id"), c("poll_id")).alias("_first")
     )
     new = first.join(inmate.select("inmate_id"), on="inmate_id", how="left_anti")
-    return new.select("inmate_id", *[c("_first")[k].alias(k) for k in (*INMATE_COLUMNS, "_created_at")])
+    extra = [c("_first")["poll_id"].alias("poll_id")] if keep_poll_id else []
+    return new.select("inmate_id", *[c("_first")[k].alias(k) for k in (*INMATE_COLUMNS, "_created_at")], *extra)
 
 
 def registration_conflicts(observations: DataFrame, registered: DataFrame) -> DataFrame:

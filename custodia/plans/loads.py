@@ -10,7 +10,7 @@ fetch_id-ordered batches appends the same rows as one load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custodia.operators import histories as hist
@@ -31,14 +31,19 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def load_rows(parsed: DataFrame, state: dict[str, DataFrame], sources=SOURCES) -> dict[str, DataFrame]:
-    """Rows one load appends to each table, from one-per-fetch_id parsed captures."""
+def load_rows(
+    parsed: DataFrame, state: dict[str, DataFrame], sources=SOURCES, keep_poll_id: bool = False
+) -> dict[str, DataFrame]:
+    """Rows one load appends to each table, from one-per-fetch_id parsed captures.
+
+    With ``keep_poll_id``, registrations also carry the poll_id that made them.
+    """
     picked = parsed.where(F.col("source").isin(*sources))
     fresh = picked.join(state["loaded"].select("fetch_id"), on="fetch_id", how="left_anti")
     obs = parse.observations(fresh)
     rows: dict[str, DataFrame] = {}
     if "intake" in sources:
-        rows["inmate"] = register_bookings(obs, state["inmate"])
+        rows["inmate"] = register_bookings(obs, state["inmate"], keep_poll_id)
     rows["poll"] = visit_log(fresh)
     rows.update(hist.build_histories(obs, {name: state[name] for name in HISTORIES}))
     rows["rejects"] = parse.rejects(fresh)
@@ -159,11 +164,86 @@ def arrival_batch(parsed: DataFrame, day: str) -> DataFrame:
     return parsed.where(utc_date(F.col("archived_at")) == F.lit(day).cast("date"))
 
 
-def incremental_load(store: Store, parsed: DataFrame, sources=SOURCES, through: str | None = None) -> list[str]:
-    """Load captures day by day of arrival, each batch onto the state of the earlier ones."""
+def visit_key(parsed: DataFrame) -> F.Column:
+    """The booking a capture's visit is logged under: requested ID for polls, parsed ID for intake."""
+    return F.when(F.col("source") == "poll", F.col("requested_id")).otherwise(F.col("inmate_id"))
+
+
+def makes_visit(parsed: DataFrame) -> F.Column:
+    c = F.col
+    intake = (c("source") == "intake") & (c("http_status") == 200) & c("reason").isNull()
+    return intake | ((c("source") == "poll") & c("http_status").isin(200, 500))
+
+
+def mark_late_by_arrival(parsed: DataFrame, given_poll: DataFrame) -> DataFrame:
+    """Flag ``_late`` on captures with an arrival ``_batch``, as a day-by-day load would.
+
+    A capture is late when its fetch_id is at or below the greatest poll_id of
+    its booking stored before its batch. That greatest poll_id is the larger of
+    the given one and the greatest visit among the booking's captures of
+    earlier batches: a late visit can only be late because of an even greater
+    stored one, so counting late visits too changes nothing. The running
+    maximum runs over one row per booking and batch.
+    """
+    c = F.col
+    keyed = parsed.withColumn("_booking", visit_key(parsed))
+    per = keyed.groupBy("_booking", "_batch").agg(F.max(F.when(makes_visit(keyed), c("fetch_id"))).alias("_m"))
+    earlier = Window.partitionBy("_booking").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per.select("_booking", "_batch", F.max("_m").over(earlier).alias("_prior"))
+    given = given_poll.groupBy(c("inmate_id").alias("_booking")).agg(F.max("poll_id").alias("_given"))
+    out = keyed.join(prior, on=["_booking", "_batch"], how="left").join(given, on="_booking", how="left")
+    threshold = F.greatest(c("_prior"), c("_given"))
+    return out.withColumn("_late", F.coalesce(c("fetch_id") <= threshold, F.lit(False))).drop("_prior", "_given")
+
+
+def arrives_in_order(on_time: DataFrame) -> bool:
+    """Whether every booking's observations arrive in poll_id order across batches.
+
+    Then loading the batches one after another appends exactly what one load of
+    all of them appends (the law of fetch_id-ordered batches). One row per
+    booking and batch is aggregated, and a single flag is collected.
+    """
+    c = F.col
+    obs = on_time.where((c("http_status") == 200) & c("reason").isNull())
+    per = obs.groupBy("inmate_id", "_batch").agg(F.min("fetch_id").alias("_lo"), F.max("fetch_id").alias("_hi"))
+    earlier = Window.partitionBy("inmate_id").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    disorder = per.select((c("_lo") < F.max("_hi").over(earlier)).alias("_bad")).where("_bad")
+    return len(disorder.limit(1).collect()) == 0
+
+
+def incremental_load(
+    store: Store, parsed: DataFrame, sources=SOURCES, through: str | None = None, one_pass: bool = True
+) -> list[str]:
+    """Load captures day by day of arrival, each batch onto the state of the earlier ones.
+
+    When every booking's on-time captures arrive in order, all batches are
+    computed in one pass and written in one job, each row under the batch of
+    the capture behind it; otherwise the batches are loaded one after another.
+    """
     batches = [d for d in arrival_batches(parsed) if through is None or d <= through]
-    for day in batches:
-        load_batch(store, arrival_batch(parsed, day), day, sources)
+    if not batches or store.completed() or not one_pass:
+        for day in batches:
+            load_batch(store, arrival_batch(parsed, day), day, sources)
+        return batches
+    picked = parsed.where(F.col("source").isin(*sources)).withColumn(
+        "_batch", utc_date(F.col("archived_at")).cast("string")
+    ).where(F.col("_batch") <= F.lit(batches[-1]))
+    marked = mark_late_by_arrival(picked, store.given("poll")).checkpoint()
+    on_time = marked.where(~F.col("_late"))
+    if not arrives_in_order(on_time):
+        for day in batches:
+            load_batch(store, arrival_batch(parsed, day), day, sources)
+        return batches
+    state = store.state()
+    rows = load_rows(on_time.drop("_late", "_booking", "_batch"), state, sources, keep_poll_id=True)
+    rows["late"] = marked.where(F.col("_late")).select("fetch_id", F.col("_booking").alias("inmate_id"))
+    rows["captures"] = marked.drop("_late", "_booking", "_batch")
+    by_fetch = marked.select("fetch_id", "_batch")
+    dated = {}
+    for name, df in rows.items():
+        key = "fetch_id" if "fetch_id" in df.columns else "poll_id"
+        dated[name] = df.join(by_fetch.withColumnRenamed("fetch_id", key), on=key, how="inner")
+    store.write(dated, F.col("_batch"), batches)
     return batches
 
 

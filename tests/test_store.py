@@ -64,3 +64,19 @@ def test_arrival_batches_with_repair_equal_one_load(spark, data_dir):
     assert late.appended("late").count() > 0
     repair_late(late, "b3")
     assert _appended(late) == _appended(whole)
+
+
+def test_one_pass_incremental_equals_day_by_day(spark, data_dir):
+    from custodia.plans.loads import incremental_load
+
+    root = os.path.join(data_dir, "sf0.01")
+    parsed = Captures(spark, root).parsed
+    days = _store(spark, root)
+    batches = incremental_load(days, parsed, through="2026-03-20", one_pass=False)
+    once = _store(spark, root)
+    assert incremental_load(once, parsed, through="2026-03-20") == batches
+    tables = (*LOAD_TABLES, "late")
+    per_batch = lambda s: sorted(map(tuple, s.counts(batches, tables).collect()))
+    assert per_batch(once) == per_batch(days)
+    for t in tables:
+        assert sorted(map(tuple, once.appended(t).collect())) == sorted(map(tuple, days.appended(t).collect())), t
