@@ -49,12 +49,14 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     """Give the Python stage every core when the scan yields fewer splits than cores.
 
     A scan with fewer partitions than the default parallelism holds at most one
-    file split per core, so this round-robin shuffle is bounded; large inputs
-    already have enough splits and are left as they are.
+    file split per core, so this shuffle is bounded; large inputs already have
+    enough splits and are left as they are. Hashing on fetch_id (rather than
+    round-robin) needs no sort first and already clusters the copies of a
+    capture, so the de-duplication after parsing needs no second shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "fetch_id")
     return df
 
 
