@@ -135,8 +135,14 @@ def parse_captures(fetches: DataFrame) -> DataFrame:
 
 
 def distinct_parsed(parsed: DataFrame) -> DataFrame:
-    """One parsed row per fetch_id; copies parse identically, so any one is kept."""
-    return parsed.dropDuplicates(["fetch_id"])
+    """One parsed row per fetch_id.
+
+    Rows sharing a fetch_id are identical copies and parse identically, so
+    whole-row ``distinct`` keeps exactly one; it runs as a hash aggregate keyed
+    by the row, where keeping one of several columns per key would need a
+    sort-based aggregate.
+    """
+    return parsed.distinct()
 
 
 def observations(parsed: DataFrame) -> DataFrame:
