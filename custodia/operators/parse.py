@@ -135,14 +135,12 @@ def parse_captures(fetches: DataFrame) -> DataFrame:
 
 
 def distinct_parsed(parsed: DataFrame) -> DataFrame:
-    """One parsed row per fetch_id.
+    """One parsed row per fetch_id; copies parse identically, so any one is kept.
 
-    Rows sharing a fetch_id are identical copies and parse identically, so
-    whole-row ``distinct`` keeps exactly one; it runs as a hash aggregate keyed
-    by the row, where keeping one of several columns per key would need a
-    sort-based aggregate.
+    Measured: keying on fetch_id alone is several times faster than a
+    whole-row ``distinct``, whose wide keys are costly to hash and compare.
     """
-    return parsed.distinct()
+    return parsed.dropDuplicates(["fetch_id"])
 
 
 def observations(parsed: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def read_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB, tables as views) for the archive checks above.
+# Equivalent SQL (DuckDB, tables as views, used by the tests) for the archive checks above.
 DUPLICATE_CAPTURES_SQL = """
 SELECT fetch_id, count(*) AS copies, any_value(requested_id) AS requested_id, any_value(fetched_at) AS fetched_at
 FROM fetches GROUP BY fetch_id HAVING count(*) > 1

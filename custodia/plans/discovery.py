@@ -52,7 +52,7 @@ def discovery_summary(spark: SparkSession, root: str, max_missing: int = disc.MA
     return disc.discovery_summary(caps, hits, cursors, max_missing)
 
 
-# Reference SQL (DuckDB, tables as views) for discovery with cursor 0 and 20 misses.
+# Equivalent SQL (DuckDB, tables as views, used by the tests) for discovery with cursor 0 and 20 misses.
 _DISCOVERY_CTE = """
 WITH probes AS (
   SELECT DISTINCT fetch_id, http_status,

@@ -158,7 +158,7 @@ def page_id_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return obs.where(F.col("inmate_id") != F.col("requested_id")).select("fetch_id", "requested_id", "inmate_id", "fetched_at")
 
 
-# Reference SQL (DuckDB, tables as views) for the parse-free jobs above.
+# Equivalent SQL (DuckDB, tables as views, used by the tests) for the parse-free jobs above.
 CLASSIFY_RESPONSES_SQL = """
 SELECT DISTINCT fetch_id, source, requested_id,
        CASE WHEN http_status = 200 AND html IS NOT NULL THEN 'present'

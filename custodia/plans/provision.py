@@ -43,7 +43,7 @@ def provision_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     return stored_table_columns(spark, root)
 
 
-# Reference SQL (DuckDB): the declared columns of the seven stored tables.
+# Equivalent SQL (DuckDB, used by the tests): the declared columns of the seven stored tables.
 STORED_TABLE_COLUMNS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, {i} AS ordinal, '{f.name}' AS column_name, "
     f"'{f.dataType.simpleString().upper()}' AS data_type"

@@ -178,7 +178,7 @@ def visit_cadence(spark: SparkSession, root: str) -> DataFrame:
     return per.select("requested_id", "polls", "first_at", "last_at", "max_gap_seconds", mean.alias("mean_gap_seconds"))
 
 
-# Reference SQL (DuckDB, tables as views) for the poll cadence report.
+# Equivalent SQL (DuckDB, tables as views, used by the tests) for the poll cadence report.
 VISIT_CADENCE_SQL = """
 WITH c AS (SELECT DISTINCT fetch_id, requested_id, fetched_at FROM fetches
            WHERE source = 'poll' AND http_status IN (200, 500)),

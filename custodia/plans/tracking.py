@@ -135,7 +135,7 @@ def stored_history_audit(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB, tables as views) for the stored-history summary.
+# Equivalent SQL (DuckDB, tables as views, used by the tests) for the stored-history summary.
 LATEST_HISTORY_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS history, inmate_id, max(poll_id) AS poll_id, count(*) AS row_count "
     f"FROM (SELECT DISTINCT * FROM {name}) GROUP BY inmate_id"

@@ -1,4 +1,4 @@
-"""Run a query on Spark and its reference SQL on DuckDB over the same Parquet tables."""
+"""Run a query on Spark and its equivalent SQL on DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries that need no page parsing agree with their reference SQL on DuckDB."""
+"""Queries that need no page parsing agree with their equivalent SQL on DuckDB."""
 
 import os
 
