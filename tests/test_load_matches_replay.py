@@ -29,7 +29,7 @@ def _rows(root, name):
     return [dict(zip(cols, r)) for r in rel.fetchall()]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_load_equals_replay(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     captures = {r["fetch_id"]: r for r in _rows(root, "fetches")}.values()
