@@ -80,3 +80,22 @@ def test_one_pass_incremental_equals_day_by_day(spark, data_dir):
     assert per_batch(once) == per_batch(days)
     for t in tables:
         assert sorted(map(tuple, once.appended(t).collect())) == sorted(map(tuple, days.appended(t).collect())), t
+
+
+def test_load_ignores_input_order_and_partitioning(spark, data_dir):
+    from custodia.plans.loads import load_rows
+    from custodia.sources.store import STORE_TABLES
+
+    root = os.path.join(data_dir, "sf0.001")
+    ctx = Captures(spark, root)
+    state = {n: ctx.stored(n) if n in ctx.store else spark.createDataFrame([], STORE_TABLES[n]) for n in STORE_TABLES}
+    parsed = ctx.parsed
+    first = load_rows(parsed.repartition(3), state)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        second = load_rows(parsed.orderBy(F.col("fetch_id").desc()).repartition(7), state)
+        for name in LOAD_TABLES:
+            assert sorted(map(tuple, first[name].collect())) == sorted(map(tuple, second[name].collect())), name
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
