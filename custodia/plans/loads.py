@@ -191,9 +191,14 @@ def mark_late_by_arrival(parsed: DataFrame, given_poll: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("_booking").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     prior = per.select("_booking", "_batch", F.max("_m").over(earlier).alias("_prior"))
     given = given_poll.groupBy(c("inmate_id").alias("_booking")).agg(F.max("poll_id").alias("_given"))
-    out = keyed.join(prior, on=["_booking", "_batch"], how="left").join(given, on="_booking", how="left")
-    threshold = F.greatest(c("_prior"), c("_given"))
-    return out.withColumn("_late", F.coalesce(c("fetch_id") <= threshold, F.lit(False))).drop("_prior", "_given")
+    # Fold the given maximum into the small per-(booking, batch) table, so the
+    # captures join once, on (booking, batch): a busy booking spreads over days.
+    thresholds = prior.join(given, on="_booking", how="left").select(
+        "_booking", "_batch", F.greatest(c("_prior"), c("_given")).alias("_threshold")
+    )
+    out = keyed.join(thresholds, on=["_booking", "_batch"], how="left")
+    late = F.coalesce(c("fetch_id") <= c("_threshold"), F.lit(False))
+    return out.withColumn("_late", late).drop("_threshold")
 
 
 def arrives_in_order(on_time: DataFrame) -> bool:
