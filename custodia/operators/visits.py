@@ -67,7 +67,17 @@ def registration_conflicts(observations: DataFrame, registered: DataFrame) -> Da
 
 
 def orphan_visits(visits: DataFrame, registered: DataFrame) -> DataFrame:
-    """Visits whose booking number was never registered."""
-    return visits.join(registered.select("inmate_id"), on="inmate_id", how="left_anti").select(
+    """Visits whose booking number was never registered.
+
+    The anti-join runs on (booking, capture hour): registered bookings are
+    first matched to the small table of their (booking, hour) pairs, so a
+    booking with very many visits is spread over its hours.
+    """
+    from custodia.operators.sequence import time_chunk
+
+    chunked = visits.withColumn("_chunk", time_chunk(F.col("checked")))
+    pairs = chunked.select("inmate_id", "_chunk").distinct()
+    known = pairs.join(registered.select("inmate_id").distinct(), on="inmate_id", how="left_semi")
+    return chunked.join(known, on=["inmate_id", "_chunk"], how="left_anti").select(
         "poll_id", "inmate_id", "status", "checked"
     )

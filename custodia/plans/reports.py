@@ -98,8 +98,15 @@ def booking_change_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def custody_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Per booking: first seen, last seen present, first found absent, visit counts."""
-    visits = Captures(spark, root).visits
+    """Per booking: first seen, last seen present, first found absent, visit counts.
+
+    "Last present" needs each visit compared with its booking's first absence.
+    That per-booking value is attached to a small table of (booking, hour)
+    chunks, and visits join it on (booking, hour), so a booking with very many
+    visits is spread over its hours instead of one task; the comparison itself
+    is on poll_id, so it is exact whatever the chunking.
+    """
+    visits = Captures(spark, root).visits.withColumn("_chunk", time_chunk(F.col("checked")))
     c = F.col
     per = visits.groupBy("inmate_id").agg(
         F.min("checked").alias("first_seen"),
@@ -108,7 +115,9 @@ def custody_spans(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("visits"),
         F.count(F.when(c("status") == 200, 1)).alias("present_visits"),
     )
-    present = visits.where(c("status") == 200).join(per.select("inmate_id", "_first_absent_id"), on="inmate_id", how="inner")
+    chunks = visits.select("inmate_id", "_chunk").distinct()
+    cutoffs = chunks.join(per.select("inmate_id", "_first_absent_id"), on="inmate_id", how="inner")
+    present = visits.where(c("status") == 200).join(cutoffs, on=["inmate_id", "_chunk"], how="inner")
     before = present.where(c("_first_absent_id").isNull() | (c("poll_id") < c("_first_absent_id")))
     last = before.groupBy("inmate_id").agg(F.max("checked").alias("last_present"))
     out = per.join(last, on="inmate_id", how="left")

@@ -69,3 +69,13 @@ def test_custody_spans_match_pandas(spark, data_dir):
         assert r["last_present"] == expected_last
         expected_absent = absent["checked"].iloc[0].to_pydatetime() if len(absent) else None
         assert r["first_absent"] == expected_absent
+
+
+def test_orphan_visits_match_a_plain_anti_join(spark, data_dir):
+    from custodia.plans import tracking
+
+    root = os.path.join(data_dir, "odd")
+    ctx = Captures(spark, root)
+    plain = ctx.visits.join(ctx.registered.select("inmate_id"), "inmate_id", "left_anti")
+    got = tracking.orphan_visits(spark, root)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.select(*got.columns).collect()))
