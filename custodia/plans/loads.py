@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators import histories as hist
 from custodia.operators import parse
+from custodia.operators.sequence import time_chunk
 from custodia.operators.visits import register_bookings, visit_log
 from custodia.plans.context import Captures
 from custodia.schemas import HISTORIES, LOAD_TABLES, STORED
@@ -101,11 +102,14 @@ def late_captures_in(parsed: DataFrame, poll: DataFrame) -> DataFrame:
     intake captures.
     """
     key = F.when(F.col("source") == "poll", F.col("requested_id")).otherwise(F.col("inmate_id"))
-    keyed = parsed.withColumn("_booking", key)
+    keyed = parsed.withColumn("_booking", key).withColumn("_hour", time_chunk(F.col("fetched_at")))
     latest = poll.groupBy(F.col("inmate_id").alias("_booking")).agg(F.max("poll_id").alias("_stored_max"))
-    joined = keyed.join(latest, on="_booking", how="left")
+    # Attach each booking's maximum to its (booking, hour) pairs first, so the
+    # captures join on (booking, hour) and a busy booking spreads over hours.
+    pairs = keyed.select("_booking", "_hour").distinct().join(latest, on="_booking", how="inner")
+    joined = keyed.join(pairs, on=["_booking", "_hour"], how="left")
     late = F.coalesce(F.col("fetch_id") <= F.col("_stored_max"), F.lit(False))
-    return joined.withColumn("_late", late).drop("_stored_max")
+    return joined.withColumn("_late", late).drop("_stored_max", "_hour")
 
 
 def load_batch(store: Store, parsed: DataFrame, batch: str, sources=SOURCES) -> list[str]:
