@@ -8,7 +8,6 @@ never depend on what a writer inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from custodia.schemas import FETCHES, STORED, TABLE_SCHEMAS
 
@@ -42,12 +41,3 @@ def distinct_captures(fetches: DataFrame) -> DataFrame:
 def capture_columns(fetches: DataFrame) -> DataFrame:
     """The archive without page text, so scans never read ``html``."""
     return fetches.select(*CAPTURE_COLUMNS)
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLE_SCHEMAS[name])
-
-
-def with_html_flag(fetches: DataFrame) -> DataFrame:
-    """Capture columns plus whether a page body is present, without reading it twice."""
-    return fetches.select(*CAPTURE_COLUMNS, F.col("html").isNotNull().alias("has_html"))
