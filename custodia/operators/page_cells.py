@@ -50,6 +50,7 @@ CELL_TAGS = frozenset(("td", "th"))
 # Containers that bound the search for an open cell or row to close.
 ROW_SCOPE = frozenset(("table", "tbody", "thead", "tfoot"))
 CELL_SCOPE = ROW_SCOPE | {"tr"}
+ROW_TAGS = frozenset(("tr",))
 
 # One token per match: comment, declaration or processing instruction (skipped),
 # raw-text element (skipped whole), start or end tag, or text.
@@ -89,15 +90,14 @@ def _parse(html: str) -> dict[int, list[_Node]]:
     stack = [root]
     tables: dict[int, list[_Node]] = {}
     for m in _TOKEN.finditer(html):
-        text = m.group(5)
+        _, closing, name, rest, text = m.groups()
         if text is not None:
             stack[-1].children.append(html_lib.unescape(text) if "&" in text else text)
             continue
-        name = m.group(3)
         if name is None:
             continue
         tag = name.lower()
-        if m.group(2):
+        if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
                     del stack[i:]
@@ -108,7 +108,7 @@ def _parse(html: str) -> dict[int, list[_Node]]:
         if tag in CELL_TAGS:
             _close_open(stack, CELL_TAGS, CELL_SCOPE)
         elif tag == "tr":
-            _close_open(stack, frozenset(("tr",)), ROW_SCOPE)
+            _close_open(stack, ROW_TAGS, ROW_SCOPE)
         parent = stack[-1]
         node = _Node(tag)
         parent.children.append(node)
@@ -117,7 +117,7 @@ def _parse(html: str) -> dict[int, list[_Node]]:
             tables.setdefault(parent.table_no, []).append(node)
         elif tag == "tr" and parent.tag == "table":
             parent.rows.append(node)
-        if tag not in VOID_TAGS and not m.group(4).endswith("/"):
+        if tag not in VOID_TAGS and not rest.endswith("/"):
             stack.append(node)
     return tables
 
