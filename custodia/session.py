@@ -2,12 +2,16 @@
 
 Jobs that write (loads, streams, lineage cuts) put their files under the
 cluster's shared checkpoint folder, read from ``spark.checkpoint.dir`` or the
-SparkContext. Nothing is written to a machine-local temporary folder.
+SparkContext. Only the zip of this package, which Spark distributes itself,
+is built in a temporary folder of the launching process.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -51,33 +55,29 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/custodia/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_package(spark: SparkSession) -> str:
-    """Zip this package into the shared folder and add it to every executor's path.
-
-    The page parser runs in Python workers, which must import this package;
-    a launcher calls this once per session (the same as ``--py-files``).
-    """
-    import os
-    import zipfile
-
+def package_archive() -> str:
+    """Zip this package into a new temporary folder of the launching process; returns the zip's path."""
     import custodia
 
-    import tempfile
-
     package_dir = os.path.dirname(os.path.abspath(custodia.__file__))
-    try:
-        target = work_dir(spark, "py")
-        local_target = target[len("file:"):] if target.startswith("file:") else target
-        os.makedirs(local_target, exist_ok=True)
-    except RuntimeError:
-        local_target = tempfile.mkdtemp(prefix="custodia-py-")
-    archive = os.path.join(local_target, "custodia.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="custodia-py-"), "custodia.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    return archive
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Add this package to every executor's path (the same as ``--py-files``).
+
+    Python stages run in workers that must import this package. Spark itself
+    uploads the zip to the executors, so its path never depends on where the
+    cluster keeps checkpoints.
+    """
+    archive = package_archive()
     spark.sparkContext.addPyFile(archive)
     return archive
 
