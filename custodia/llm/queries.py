@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm import chunk_codec, packing, token_counts
+from custodia.llm import chunk_codec, packing, pii, quality, simhash, token_counts
 
 
 def tokenizer_file(name: str) -> str:
@@ -24,6 +24,24 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate group, to keep one document of each group."""
+    groups = simhash.near_duplicate_groups(documents(spark, root))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is accepted for training."""
+    trusted = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1")
+    return quality.judge(documents(spark, root), trusted).select("doc_id", "lang", "perplexity", "threshold", "accepted")
+
+
+def anonymous_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with surrogates for personal data and secrets, drawn with the secret in PII_KEY."""
+    replaced = pii.replace_entities(documents(spark, root), os.environ.get("PII_KEY", "unset"))
+    return replaced.select("doc_id", "text", "lang", "source")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(documents(spark, root), tokenizer_file("word_bpe_49k.json"))
