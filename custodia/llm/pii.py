@@ -30,7 +30,7 @@ GIVEN = "(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + "
 TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra)"
 SURNAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 
-#: What each kind of entity looks like. No two kinds share a value.
+#: What each kind of entity looks like. No two kinds share a value. Cheap tests of a place's own character come first.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
@@ -38,9 +38,12 @@ COUNTRY = r"^\+?\d{1,3}(?=[ .-]?\()|^\+\d{1,3}"
 SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){11,18}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)"
-SECRET = r"""(?<=(?:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}["']?)[A-Za-z0-9/+_-]{8,}"""
-NAME = (rf"(?<!\p{{L}}){GIVEN}(?= {SURNAME})|(?<=(?<!\p{{L}}){GIVEN} ){SURNAME}|(?<=(?<!\p{{L}}){TITLE}\.? ){SURNAME}")
-ENTITY = "|".join((EMAIL, ACCESS_KEY, SECRET, IP, PHONE, SSN, CARD, NAME))
+SECRET = (r"""(?<=[=:]\s{0,2}["']?)(?<=(?:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}["']?)"""
+          r"[A-Za-z0-9/+_-]{8,}")
+NAME = rf"(?:(?<!\p{{L}}){GIVEN}(?= {SURNAME})|(?<= )(?:(?<=(?<!\p{{L}}){GIVEN} )|(?<=(?<!\p{{L}}){TITLE}\.? )){SURNAME})"
+ENTITY = rf"(?=[\d+(])(?:{IP}|{PHONE}|{SSN}|{CARD})|(?=\p{{Lu}})(?:{ACCESS_KEY}|{NAME})|{SECRET}|{EMAIL}"
+#: Every text with an entity has one of these, which most texts don't.
+SIGN = rf"[\d@=:]|(?=\p{{Lu}})(?:{GIVEN}|{TITLE})[. ]"
 
 #: A character is replaced by one of its own class; others stay as they are.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
@@ -132,7 +135,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     texts stay. Texts without entities are not shuffled; equal texts are
     searched once.
     """
-    found = F.col(text).rlike(ENTITY)
+    found = F.col(text).rlike(SIGN) & F.col(text).rlike(ENTITY)
     clean = docs.where(~F.coalesce(found, F.lit(False)))
     touched = docs.where(found)
     touched = touched.select(F.unhex(F.sha2(F.col(text), 256)).alias("digest"), F.struct("*").alias("doc"))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm import chunk_codec, packing, pii, quality, simhash, token_counts
+from custodia.llm import chunk_codec, licenses, packing, page_text, pii, quality, simhash, token_counts, vector_groups, vector_topk
 
 
 def tokenizer_file(name: str) -> str:
@@ -66,3 +66,27 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 2048-token context."""
     counted = token_counts.count_tokens(documents(spark, root), tokenizer_file("word_bpe_49k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice found in documents, to keep or drop them by their terms."""
+    scanned = licenses.scan_licenses(documents(spark, root).select("doc_id", "text"))
+    return scanned.select("doc_id", F.inline("licenses"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other furniture."""
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    text = pages.select("page_id", "url", page_text.extracted(pages).alias("text"))
+    return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return vector_topk.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors of equal label and a cosine of at least 0.98, to keep one of each group."""
+    return vector_groups.near_vector_groups(spark.read.parquet(f"{root}/embeddings.parquet"))
