@@ -48,7 +48,7 @@ class Cost:
 def capacities(total: int, length: int) -> list[int]:
     """Sequence lengths that hold ``total`` tokens: full ones, then powers of two for the rest.
 
-    Only the last sequence can have unused room, less than SHORTEST tokens.
+    Together they have room for less than SHORTEST tokens more.
     """
     full, rest = divmod(total, length)
     rest = -(-rest // SHORTEST) * SHORTEST
