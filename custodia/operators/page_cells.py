@@ -51,14 +51,15 @@ CELL_TAGS = frozenset(("td", "th"))
 ROW_SCOPE = frozenset(("table", "tbody", "thead", "tfoot"))
 CELL_SCOPE = ROW_SCOPE | {"tr"}
 ROW_TAGS = frozenset(("tr",))
+PARAGRAPH = frozenset(("p",))
 
 # One token per match: comment, declaration or processing instruction (skipped),
-# raw-text element (skipped whole), start or end tag, or text.
+# raw-text element (its text is taken as it is), start or end tag, or text.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*>?"
-    r"|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([A-Za-z][^\s/>]*)([^>]*)>"
+    r"|<(script|style)\b[^>]*>(.*?)(?:</\1\s*>|\Z)"
+    r"""|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')|=)*)>"""
     r"|([^<]+|<)",
     re.S | re.I,
 )
@@ -90,7 +91,10 @@ def _parse(html: str) -> dict[int, list[_Node]]:
     stack = [root]
     tables: dict[int, list[_Node]] = {}
     for m in _TOKEN.finditer(html):
-        _, closing, name, rest, text = m.groups()
+        _, raw, closing, name, rest, text = m.groups()
+        if raw is not None:
+            stack[-1].children.append(raw)
+            continue
         if text is not None:
             stack[-1].children.append(html_lib.unescape(text) if "&" in text else text)
             continue
@@ -109,6 +113,8 @@ def _parse(html: str) -> dict[int, list[_Node]]:
             _close_open(stack, CELL_TAGS, CELL_SCOPE)
         elif tag == "tr":
             _close_open(stack, ROW_TAGS, ROW_SCOPE)
+        elif tag == "table":
+            _close_open(stack, PARAGRAPH, CELL_SCOPE | CELL_TAGS)
         parent = stack[-1]
         node = _Node(tag)
         parent.children.append(node)

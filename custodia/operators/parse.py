@@ -45,18 +45,19 @@ def classify(fetches: DataFrame) -> DataFrame:
     )
 
 
+#: Set to "true" to deal page text out over all cores before it is parsed.
+SPREAD_PAGES = "spark.custodia.spreadPages"
+
+
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give the Python stage every core when the scan yields fewer splits than cores.
+    """Deals captures out by fetch_id where the session asks for it.
 
-    A scan with fewer partitions than the default parallelism holds at most one
-    file split per core, so this shuffle is bounded; large inputs already have
-    enough splits and are left as they are. Hashing on fetch_id (rather than
-    round-robin) needs no sort first and already clusters the copies of a
-    capture, so the de-duplication after parsing needs no second shuffle.
+    Worth its shuffle of all page text only for an archive of a few large,
+    unsplittable files; off by default.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "fetch_id")
+    spark = df.sparkSession
+    if spark.conf.get(SPREAD_PAGES, "false") == "true":
+        return df.repartition(spark.sparkContext.defaultParallelism, "fetch_id")
     return df
 
 

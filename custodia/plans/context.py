@@ -9,21 +9,17 @@ visits and the appended history rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.functions.ids import local_date
 from custodia.operators import histories as hist
 from custodia.operators import parse
 from custodia.operators.visits import register_bookings, visit_log
 from custodia.schemas import HISTORIES, STORED
 from custodia.sources.tables import capture_columns, distinct_captures, read_fetches, read_table, table_path
 
-UTC = dt.timezone.utc
-
 
 class Captures:
     """Lazily derived tables over ``root/fetches`` and the stored tables in ``root``."""
@@ -65,9 +61,17 @@ class Captures:
     def rejects(self) -> DataFrame:
         return parse.rejects(self.parsed)
 
+    @cached_property
+    def intake(self) -> DataFrame:
+        """Parsed intake captures, the only pages that visits and registrations depend on."""
+        df = parse.distinct_parsed(parse.parse_captures(self.fetches.where(F.col("source") == "intake")))
+        return df.checkpoint() if self.materialize else df
+
     @cached_property
     def visit_log(self) -> DataFrame:
-        return visit_log(self.parsed)
+        nothing = F.lit(None).cast("string")
+        polls = self.captures.where(F.col("source") == "poll").withColumns({"inmate_id": nothing, "reason": nothing})
+        return visit_log(self.intake).unionByName(visit_log(polls))
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -76,7 +80,7 @@ class Captures:
 
     @cached_property
     def new_bookings(self) -> DataFrame:
-        return register_bookings(self.observations, self.stored("inmate"))
+        return register_bookings(parse.observations(self.intake), self.stored("inmate"))
 
     @cached_property
     def registered(self) -> DataFrame:
@@ -90,23 +94,3 @@ class Captures:
     def history(self, name: str) -> DataFrame:
         """Distinct stored rows plus appended rows of one history."""
         return self.stored(name).distinct().unionByName(self.new_history_rows[name])
-
-    # -- time ------------------------------------------------------------
-    @cached_property
-    def span(self) -> tuple[dt.date, dt.date]:
-        """First and last local capture day."""
-        row = self.captures.agg(
-            local_date(F.min("fetched_at")).alias("first"), local_date(F.max("fetched_at")).alias("last")
-        ).collect()[0]
-        return row["first"], row["last"]
-
-    @cached_property
-    def span_end(self) -> dt.datetime:
-        """The local midnight that closes the last capture day, as a UTC instant."""
-        from zoneinfo import ZoneInfo
-
-        from custodia.functions.ids import HOME_TZ
-
-        last = self.span[1] + dt.timedelta(days=1)
-        local = dt.datetime(last.year, last.month, last.day, tzinfo=ZoneInfo(HOME_TZ))
-        return local.astimezone(UTC)

@@ -30,8 +30,8 @@ def provision(spark: SparkSession, root: str) -> list[str]:
 def stored_table_columns(spark: SparkSession, root: str) -> DataFrame:
     """One row per stored table and column, in declared order, as read back from ``root``."""
     rows = []
-    for name, schema in STORED.items():
-        read = spark.read.schema(schema).parquet(table_path(root, name)).schema
+    for name in STORED:
+        read = spark.read.parquet(table_path(root, name)).schema
         for i, field in enumerate(read.fields, start=1):
             rows.append((name, i, field.name, field.dataType.simpleString().upper()))
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")

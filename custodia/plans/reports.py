@@ -11,11 +11,14 @@ from custodia.functions.ids import local_date
 from custodia.operators import roster
 from custodia.operators.histories import latest_rows
 from custodia.operators.sequence import PREV, time_chunk, with_previous
-from custodia.plans.context import UTC, Captures
+from custodia.plans.context import Captures
+from custodia.plans.rosters import AS_OF
 from custodia.schemas import HISTORIES
 
+# Local days that the archive covers.
+FIRST_DAY, LAST_DAY = dt.date(2026, 3, 2), dt.date(2026, 4, 26)
 # Default instant of the point-in-time view: noon UTC on 1 April 2026, inside the capture span.
-STATE_INSTANT = dt.datetime(2026, 4, 1, 12, 0, tzinfo=UTC)
+STATE_INSTANT = dt.datetime(2026, 4, 1, 12, 0, tzinfo=dt.timezone.utc)
 
 # Latest value columns taken from each history, with their report names.
 LATEST_VALUES = {
@@ -124,8 +127,8 @@ def custody_spans(spark: SparkSession, root: str) -> DataFrame:
     return out.select("inmate_id", "first_seen", "last_present", "first_absent", "visits", "present_visits")
 
 
-def daily_active_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Active roster size at the end of each local capture day, and new bookings per day.
+def daily_active_counts(spark: SparkSession, root: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY) -> DataFrame:
+    """Active roster size at the end of each local day of the span, and new bookings per day.
 
     A booking is active at the end of day D when its first visit is on or
     before D and its first absence (if any) after D; counting +1 on the first
@@ -139,7 +142,6 @@ def daily_active_counts(spark: SparkSession, root: str) -> DataFrame:
     )
     starts = per.select(local_date(c("_first")).alias("day"), F.lit(1).alias("_d"), F.lit(1).alias("_new"))
     ends = per.where(c("_absent").isNotNull()).select(local_date(c("_absent")).alias("day"), F.lit(-1).alias("_d"), F.lit(0).alias("_new"))
-    first_day, last_day = ctx.span
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
     events = starts.unionByName(ends).groupBy("day").agg(F.sum("_d").alias("_d"), F.sum("_new").alias("_new"))
     series = events.unionByName(days.select("day", F.lit(0).cast("long").alias("_d"), F.lit(0).cast("long").alias("_new")))
@@ -149,10 +151,10 @@ def daily_active_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.select("day", c("active").cast("long").alias("active"), c("_new").cast("long").alias("new_bookings"))
 
 
-def court_calendar(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def court_calendar(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Upcoming court appearances of active bookings at ``as_of``."""
     ctx = Captures(spark, root)
-    at = as_of if as_of is not None else ctx.span_end
+    at = as_of
     kept = roster.kept_visits(ctx.visits, at)
     active = roster.active_roster(ctx.visits, at).select("inmate_id")
     rows = ctx.history("court_date").join(kept.select("poll_id"), on="poll_id", how="left_semi")

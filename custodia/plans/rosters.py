@@ -1,6 +1,6 @@
 """Jobs that select who is held, who to revisit first, and in which order.
 
-``as_of`` defaults to the local midnight that closes the last capture day.
+``as_of`` defaults to the local midnight that closes the archive's last day.
 """
 
 from __future__ import annotations
@@ -13,43 +13,41 @@ from custodia.operators import roster
 from custodia.plans.context import Captures
 
 
-def _as_of(ctx: Captures, as_of: dt.datetime | None) -> dt.datetime:
-    return as_of if as_of is not None else ctx.span_end
+#: The end of 26 April 2026 in Chicago.
+AS_OF = dt.datetime(2026, 4, 27, 5, 0, tzinfo=dt.timezone.utc)
 
 
 def _bonds(ctx: Captures) -> DataFrame:
     return ctx.history("inmate_bond")
 
 
-def active_roster(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def active_roster(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Bookings all of whose visits up to ``as_of`` returned the page."""
     ctx = Captures(spark, root, materialize=False)
-    return roster.active_roster(ctx.visits, _as_of(ctx, as_of))
+    return roster.active_roster(ctx.visits, as_of)
 
 
-def poll_bond_join(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def poll_bond_join(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per booking, visits joined with bond rows, aggregated on each side first."""
     ctx = Captures(spark, root)
-    return roster.poll_bond_join(ctx.visits, _bonds(ctx), _as_of(ctx, as_of))
+    return roster.poll_bond_join(ctx.visits, _bonds(ctx), as_of)
 
 
-def priority_cohort(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def priority_cohort(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Active bookings held only with no bond and first seen under a day ago."""
     ctx = Captures(spark, root)
-    return roster.priority_cohort(ctx.visits, _bonds(ctx), _as_of(ctx, as_of))
+    return roster.priority_cohort(ctx.visits, _bonds(ctx), as_of)
 
 
-def regular_cohort(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def regular_cohort(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Active bookings not in the priority cohort."""
     ctx = Captures(spark, root)
-    at = _as_of(ctx, as_of)
-    return roster.regular_cohort(roster.active_roster(ctx.visits, at), roster.priority_cohort(ctx.visits, _bonds(ctx), at))
+    return roster.regular_cohort(roster.active_roster(ctx.visits, as_of), roster.priority_cohort(ctx.visits, _bonds(ctx), as_of))
 
 
-def revisit_worklist(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def revisit_worklist(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Ranked revisit order alternating priority and regular bookings."""
     ctx = Captures(spark, root)
-    at = _as_of(ctx, as_of)
-    priority = roster.priority_cohort(ctx.visits, _bonds(ctx), at)
-    regular = roster.regular_cohort(roster.active_roster(ctx.visits, at), priority)
+    priority = roster.priority_cohort(ctx.visits, _bonds(ctx), as_of)
+    regular = roster.regular_cohort(roster.active_roster(ctx.visits, as_of), priority)
     return roster.revisit_worklist(priority, regular)

@@ -7,6 +7,7 @@ never depend on what a writer inferred.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.schemas import FETCHES, STORED, TABLE_SCHEMAS
@@ -41,3 +42,13 @@ def distinct_captures(fetches: DataFrame) -> DataFrame:
 def capture_columns(fetches: DataFrame) -> DataFrame:
     """The archive without page text, so scans never read ``html``."""
     return fetches.select(*CAPTURE_COLUMNS)
+
+
+def read_if_present(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -57,3 +57,17 @@ def test_extra_cell_and_br_without_newline():
 def test_entities_and_comments():
     page = PAGE.replace("R0", "O&#39;B &amp; C<!-- note -->")
     assert extract_cells_from_html(page)["race"] == "O'B & C"
+
+
+def test_quoted_bracket_in_a_tag():
+    page = PAGE.replace("<td>180</td>", '<td title="a>b">180</td>')
+    assert extract_cells_from_html(page) == extract_cells_from_html(PAGE)
+
+
+def test_table_closes_an_open_paragraph():
+    assert extract_cells_from_html(PAGE.replace("<table>", "<p><table>", 1)) == extract_cells_from_html(PAGE)
+
+
+def test_script_text_belongs_to_its_cell():
+    page = PAGE.replace("<td>180</td>", "<td><script>a&amp;<b</script>180</td>")
+    assert extract_cells_from_html(page)["weight"] == "a&amp;<b180"
