@@ -11,18 +11,24 @@ without a firm point joins that stretch, which grows until both sides agree.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodia.llm.word_tokens import BYTE_SYMBOLS, load_tokenizer, packed
+from custodia.llm.word_tokens import BYTE_SYMBOLS, SEPARATORS, load_tokenizer, packed
 from custodia.session import ensure_python_stage
 
 #: The pieces that byte-level BPE encodes one by one (the published split pattern).
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-FIRM = regex.compile(r"(?<=\S) (?=\S)")
+#: Words with the space before them, and white space: pieces never cross these, and many texts share whole words.
+WORD = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+#: Longer words are encoded each time.
+LONGEST_KEPT = 64
+FIRM = re.compile(r"(?<=\S) (?=\S)")
 #: One in MEAN_CHUNK byte positions ends a chunk; the hash sees WINDOW bytes.
 MEAN_CHUNK, WINDOW = 256, 16
 GEAR = np.random.RandomState(7).randint(0, 2**32, 256, dtype=np.uint64).astype(np.uint32)
@@ -33,21 +39,47 @@ def chunks(data: bytes) -> list[bytes]:
     raw = np.frombuffer(data, np.uint8)
     if len(raw) <= WINDOW:
         return [data]
-    gear = GEAR[raw]
-    rolled = gear.copy()
-    for k in range(1, WINDOW):
-        rolled[k:] += gear[:-k] << np.uint32(k)
+    rolled = GEAR[raw]
+    seen = 1
+    while seen < WINDOW:
+        before = rolled[:-seen] << np.uint32(seen)
+        rolled[seen:] += before
+        seen *= 2
     ends = np.flatnonzero((rolled[:-1] >> np.uint32(WINDOW)) % MEAN_CHUNK == 0) + 1
     ends = ends[(raw[ends] & 0xC0) != 0x80].tolist()
     return [data[a:b] for a, b in zip([0, *ends], [*ends, len(data)])]
 
 
+class WordPieces(dict):
+    """Packed ids by word; holds at most ``limit`` words and starts afresh beyond that."""
+
+    def __init__(self, model: object, packed_id: list[bytes], limit: int):
+        super().__init__()
+        self.model, self.packed_id, self.limit = model, packed_id, limit
+
+    def model_ids(self, symbols: str) -> bytes:
+        return b"".join([self.packed_id[token.id] for token in self.model.tokenize(symbols)])
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.removeprefix(" ")
+        if letters.isascii() and letters.isalpha():
+            ids = self.model_ids(word.replace(" ", BYTE_SYMBOLS[32]))
+        elif len(pieces := SPLIT.findall(word)) > 1:
+            ids = b"".join(map(self.__getitem__, pieces))
+        else:
+            ids = self.model_ids(word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class ChunkCodec:
     """Encodes and decodes whole texts exactly as the tokeniser library does."""
 
-    def __init__(self, definition: str, pieces: int = 300_000, reused: int = 40_000):
+    def __init__(self, definition: str, words: int = 300_000, reused: int = 40_000):
         self.tokenizer = load_tokenizer(definition)
-        self.model = self.tokenizer.model
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         symbols = {c: b for b, c in BYTE_SYMBOLS.items()}
         added = set(self.specials)
@@ -55,24 +87,13 @@ class ChunkCodec:
         self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.bytes_of[i] = token.encode() if token in added else bytes(symbols[c] for c in token)
-        self.packed_id = [packed([i]) for i in range(len(self.bytes_of))]
-        self.piece_ids: dict[str, bytes] = {}
+        self.words = WordPieces(self.tokenizer.model, [packed([i]) for i in range(len(self.bytes_of))], words)
         self.chunk_ids: dict[bytes, tuple[str, bytes, str] | None] = {}
-        self.limits = pieces, reused
+        self.reused = reused
 
     def encode_pieces(self, text: str) -> bytes:
         """The ids of text that starts and ends between two pre-tokeniser pieces."""
-        known, out = self.piece_ids, []
-        for piece in SPLIT.findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                symbols = piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-                ids = b"".join([self.packed_id[token.id] for token in self.model.tokenize(symbols)])
-                if len(known) >= self.limits[0]:
-                    known.clear()
-                known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.words.__getitem__, WORD.findall(text)))
 
     def chunk(self, data: bytes) -> tuple[str, bytes, str] | None:
         """Text before the first firm point, ids up to the last one, text after it; None without firm points."""
@@ -85,7 +106,7 @@ class ChunkCodec:
             last = FIRM.search(text[::-1])
             a, b = first.start(), len(text) - last.end()
             entry = text[:a], self.encode_pieces(text[a:b]), text[b:]
-        if len(self.chunk_ids) >= self.limits[1]:
+        if len(self.chunk_ids) >= self.reused:
             self.chunk_ids.clear()
         self.chunk_ids[data] = entry
         return entry
@@ -94,7 +115,7 @@ class ChunkCodec:
         """The packed ids of a whole text; null counts as empty."""
         if not text:
             return b""
-        if any(s in text for s in self.specials):
+        if any(s in text for s in (*self.specials, *SEPARATORS)):
             return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         out, open_text = [], []
         for data in chunks(text.encode()):
