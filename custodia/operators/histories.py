@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions import text as txt
 from custodia.operators.sequence import HOUR_SECONDS, change_rows, time_chunk
+from custodia.session import materialized
 
 # Visiting text that starts with this is a placeholder and says nothing.
 VISIT_PLACEHOLDER = "Call for Visit Info"
@@ -107,8 +108,9 @@ def sequenced_histories(
     (history, booking, poll_id, compared values, carried value); these are
     shuffled once by (history, booking, capture-hour chunk), and one change
     detection seeded by the latest stored row of each history and booking
-    serves all of them. A booking polled all day long is spread over as many
-    tasks as it has chunks.
+    serves all of them. Its few rows are written before they are told apart by
+    history, so it runs once. A booking polled all day long is spread over as
+    many tasks as it has chunks.
     """
     c = F.col
     entries = []
@@ -136,6 +138,9 @@ def sequenced_histories(
         )
         seeds = latest.select("history", "inmate_id", "_row.poll_id", "_row.v1", "_row.v2")
     changed = change_rows(rows, ["history", "inmate_id"], "poll_id", ["v1", "v2"], TIME_CHUNK, seeds)
+    if len(names) > 1:
+        # Split by history before this point, each part would repeat the whole detection.
+        changed = materialized(changed, "changes")
     out = {}
     for name in names:
         part = changed.where(c("history") == name)

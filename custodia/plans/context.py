@@ -18,6 +18,7 @@ from custodia.operators import histories as hist
 from custodia.operators import parse
 from custodia.operators.visits import register_bookings, visit_log
 from custodia.schemas import HISTORIES, STORED
+from custodia.session import materialized
 from custodia.sources.tables import capture_columns, distinct_captures, read_fetches, read_table, table_path
 
 
@@ -51,7 +52,7 @@ class Captures:
     def parsed(self) -> DataFrame:
         """One parsed row per fetch_id, computed once per run."""
         df = parse.distinct_parsed(parse.parse_captures(self.fetches))
-        return df.checkpoint() if self.materialize else df
+        return materialized(df, "parsed") if self.materialize else df
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -65,7 +66,7 @@ class Captures:
     def intake(self) -> DataFrame:
         """Parsed intake captures, the only pages that visits and registrations depend on."""
         df = parse.distinct_parsed(parse.parse_captures(self.fetches.where(F.col("source") == "intake")))
-        return df.checkpoint() if self.materialize else df
+        return materialized(df, "intake") if self.materialize else df
 
     @cached_property
     def visit_log(self) -> DataFrame:

@@ -19,7 +19,7 @@ from custodia.operators.sequence import time_chunk
 from custodia.operators.visits import register_bookings, visit_log
 from custodia.plans.context import Captures
 from custodia.schemas import HISTORIES, LOAD_TABLES, STORED
-from custodia.session import work_dir
+from custodia.session import materialized, work_dir
 from custodia.sources.store import STORE_TABLES, Store
 
 SOURCES = ("intake", "poll")
@@ -103,13 +103,24 @@ def late_captures_in(parsed: DataFrame, poll: DataFrame) -> DataFrame:
     """
     key = F.when(F.col("source") == "poll", F.col("requested_id")).otherwise(F.col("inmate_id"))
     keyed = parsed.withColumn("_booking", key).withColumn("_hour", time_chunk(F.col("fetched_at")))
-    latest = poll.groupBy(F.col("inmate_id").alias("_booking")).agg(F.max("poll_id").alias("_stored_max"))
+    latest = poll.groupBy(F.col("inmate_id").alias("_booking")).agg(F.max("poll_id").alias("_threshold"))
     # Attach each booking's maximum to its (booking, hour) pairs first, so the
     # captures join on (booking, hour) and a busy booking spreads over hours.
     pairs = keyed.select("_booking", "_hour").distinct().join(latest, on="_booking", how="inner")
-    joined = keyed.join(pairs, on=["_booking", "_hour"], how="left")
-    late = F.coalesce(F.col("fetch_id") <= F.col("_stored_max"), F.lit(False))
-    return joined.withColumn("_late", late).drop("_stored_max", "_hour")
+    return _flag_late(keyed, pairs, ["_booking", "_hour"]).drop("_hour")
+
+
+def _flag_late(keyed: DataFrame, thresholds: DataFrame, on: list[str]) -> DataFrame:
+    """Add ``_late``: whether a capture is at or below the ``_threshold`` of its booking.
+
+    Captures without a booking are never late. They stay out of the join, where
+    all of them would share one key.
+    """
+    booking = F.col("_booking")
+    named = keyed.where(booking.isNotNull()).join(thresholds, on=on, how="left")
+    late = F.coalesce(F.col("fetch_id") <= F.col("_threshold"), F.lit(False))
+    nameless = keyed.where(booking.isNull()).withColumn("_late", F.lit(False))
+    return named.withColumn("_late", late).drop("_threshold").unionByName(nameless)
 
 
 def load_batch(store: Store, parsed: DataFrame, batch: str, sources=SOURCES) -> list[str]:
@@ -129,8 +140,8 @@ def repair_late(store: Store, batch: str, sources=SOURCES) -> list[str]:
 
     The affected bookings are those named by late captures (requested or
     parsed ID); their rows are recomputed by a single load of every typed
-    capture the store has seen onto the given tables, and rows of those
-    bookings in earlier batches are hidden.
+    capture of theirs that the store has seen onto the given tables, and rows
+    of those bookings in earlier batches are hidden.
     """
     state = store.state(before=batch)
     parsed = parse.distinct_parsed(state["captures"])
@@ -144,9 +155,12 @@ def repair_late(store: Store, batch: str, sources=SOURCES) -> list[str]:
         .unionByName(late_rows.select(F.col("requested_id").alias("inmate_id")))
         .where(F.col("inmate_id").isNotNull())
         .distinct()
-    ).checkpoint()
+    )
+    affected = materialized(affected, "affected")
+    by_page = parsed.join(affected, on="inmate_id", how="left_semi")
+    by_request = parsed.join(affected.withColumnRenamed("inmate_id", "requested_id"), on="requested_id", how="left_semi")
     given = {name: store.given(name) for name in STORE_TABLES}
-    full = load_rows(parsed, given, sources)
+    full = load_rows(parse.distinct_parsed(by_page.unionByName(by_request)), given, sources)
     del full["captures"]
     rows: dict[str, DataFrame] = {}
     for name, df in full.items():
@@ -200,24 +214,32 @@ def mark_late_by_arrival(parsed: DataFrame, given_poll: DataFrame) -> DataFrame:
     thresholds = prior.join(given, on="_booking", how="left").select(
         "_booking", "_batch", F.greatest(c("_prior"), c("_given")).alias("_threshold")
     )
-    out = keyed.join(thresholds, on=["_booking", "_batch"], how="left")
-    late = F.coalesce(c("fetch_id") <= c("_threshold"), F.lit(False))
-    return out.withColumn("_late", late).drop("_threshold")
+    return _flag_late(keyed, thresholds, ["_booking", "_batch"])
 
 
-def arrives_in_order(on_time: DataFrame) -> bool:
-    """Whether every booking's observations arrive in poll_id order across batches.
+def disordered_bookings(on_time: DataFrame) -> DataFrame:
+    """Bookings with observations that do not arrive in poll_id order across batches.
 
-    Then loading the batches one after another appends exactly what one load of
-    all of them appends (the law of fetch_id-ordered batches). One row per
-    booking and batch is aggregated, and a single flag is collected.
+    For every other booking, loading the batches one after another appends
+    exactly what one load of all of them appends (the law of fetch_id-ordered
+    batches). One row per booking and batch is aggregated.
     """
     c = F.col
     obs = on_time.where((c("http_status") == 200) & c("reason").isNull())
     per = obs.groupBy("inmate_id", "_batch").agg(F.min("fetch_id").alias("_lo"), F.max("fetch_id").alias("_hi"))
     earlier = Window.partitionBy("inmate_id").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    disorder = per.select((c("_lo") < F.max("_hi").over(earlier)).alias("_bad")).where("_bad")
-    return len(disorder.limit(1).collect()) == 0
+    disorder = per.select("inmate_id", (c("_lo") < F.max("_hi").over(earlier)).alias("_bad")).where("_bad")
+    return disorder.select("inmate_id").distinct()
+
+
+def _load_in_turn(captures: DataFrame, base: str | None, sources) -> Store | None:
+    """Load captures with a ``_batch`` one batch after another into a store of their own; None without captures."""
+    days = sorted(r["_batch"] for r in captures.select("_batch").distinct().collect())
+    store = Store(captures.sparkSession, work_dir(captures.sparkSession, "disordered"), base=base)
+    for day in days:
+        rows = load_rows(captures.where(F.col("_batch") == day).drop("_batch"), store.state(before=day), sources)
+        store.write(rows, day)
+    return store if days else None
 
 
 def incremental_load(
@@ -225,9 +247,10 @@ def incremental_load(
 ) -> list[str]:
     """Load captures day by day of arrival, each batch onto the state of the earlier ones.
 
-    When every booking's on-time captures arrive in order, all batches are
-    computed in one pass and written in one job, each row under the batch of
-    the capture behind it; otherwise the batches are loaded one after another.
+    Bookings whose on-time captures arrive in order are computed for all
+    batches in one pass, each row under the batch of the capture behind it;
+    only the other bookings are loaded one batch after another. One job writes
+    both.
     """
     batches = [d for d in arrival_batches(parsed) if through is None or d <= through]
     if not batches or store.completed() or not one_pass:
@@ -237,21 +260,24 @@ def incremental_load(
     picked = parsed.where(F.col("source").isin(*sources)).withColumn(
         "_batch", utc_date(F.col("archived_at")).cast("string")
     ).where(F.col("_batch") <= F.lit(batches[-1]))
-    marked = mark_late_by_arrival(picked, store.given("poll")).checkpoint()
-    on_time = marked.where(~F.col("_late"))
-    if not arrives_in_order(on_time):
-        for day in batches:
-            load_batch(store, arrival_batch(parsed, day), day, sources)
-        return batches
-    state = store.state()
-    rows = load_rows(on_time.drop("_late", "_booking", "_batch"), state, sources, keep_poll_id=True)
-    rows["late"] = marked.where(F.col("_late")).select("fetch_id", F.col("_booking").alias("inmate_id"))
-    rows["captures"] = marked.drop("_late", "_booking", "_batch")
+    marked = materialized(mark_late_by_arrival(picked, store.given("poll")), "marked")
+    on_time = marked.where(~F.col("_late")).drop("_late", "_booking")
+    disordered = materialized(disordered_bookings(on_time), "disordered-bookings")
+    in_turn = _load_in_turn(on_time.join(disordered, on="inmate_id", how="left_semi"), store.base, sources)
+    in_order = on_time.join(disordered, on="inmate_id", how="left_anti").drop("_batch")
+    rows = load_rows(in_order, store.state(), sources, keep_poll_id=True)
+    dated = {
+        "captures": marked.drop("_late", "_booking"),
+        "loaded": on_time.select("fetch_id", "_batch"),
+        "late": marked.where(F.col("_late")).select("fetch_id", F.col("_booking").alias("inmate_id"), "_batch"),
+    }
     by_fetch = marked.select("fetch_id", "_batch")
-    dated = {}
-    for name, df in rows.items():
-        key = "fetch_id" if "fetch_id" in df.columns else "poll_id"
-        dated[name] = df.join(by_fetch.withColumnRenamed("fetch_id", key), on=key, how="inner")
+    for name in rows.keys() - dated.keys():
+        key = "fetch_id" if "fetch_id" in rows[name].columns else "poll_id"
+        columns = [*STORE_TABLES[name].fieldNames(), "_batch"]
+        dated[name] = rows[name].join(by_fetch.withColumnRenamed("fetch_id", key), on=key, how="inner").select(*columns)
+        if in_turn is not None:
+            dated[name] = dated[name].unionByName(in_turn.with_batches(name))
     store.write(dated, F.col("_batch"), batches)
     return batches
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from custodia.functions.ids import local_date
 from custodia.operators import roster
 from custodia.operators.histories import latest_rows
-from custodia.operators.sequence import PREV, time_chunk, with_previous
+from custodia.operators.sequence import PREV, time_chunk, value_chunk, with_previous
 from custodia.plans.context import Captures
 from custodia.plans.rosters import AS_OF
 from custodia.schemas import HISTORIES
@@ -20,6 +20,9 @@ FIRST_DAY, LAST_DAY = dt.date(2026, 3, 2), dt.date(2026, 4, 26)
 # Default instant of the point-in-time view: noon UTC on 1 April 2026, inside the capture span.
 STATE_INSTANT = dt.datetime(2026, 4, 1, 12, 0, tzinfo=dt.timezone.utc)
 
+# Visits whose changes of one booking are numbered in one task.
+POLL_RANGE = 1_000_000
+
 # Latest value columns taken from each history, with their report names.
 LATEST_VALUES = {
     "jail_location": {"location": "housing"},
@@ -82,10 +85,9 @@ def booking_change_timeline(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rows = rows.join(_visit_times(ctx), on="poll_id", how="left")
-    # Position among the booking's rows by (poll_id, history): rank inside an
-    # hour chunk plus the sizes of the booking's earlier chunks.
-    chunk = F.coalesce(time_chunk(F.col("checked")), F.lit(-(2**62)))
-    rows = rows.withColumn("_chunk", chunk)
+    # Position among the booking's rows by (poll_id, history): rank inside a
+    # range of poll_ids plus the sizes of the booking's earlier ranges.
+    rows = rows.withColumn("_chunk", value_chunk(F.col("poll_id"), POLL_RANGE))
     inner = F.row_number().over(Window.partitionBy("inmate_id", "_chunk").orderBy("poll_id", "history"))
     sizes = rows.groupBy("inmate_id", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

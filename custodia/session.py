@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,6 +56,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/custodia/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder, so later steps read only the columns they need."""
+    folder = work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def package_archive() -> str:
     """Zip this package into a new temporary folder of the launching process; returns the zip's path."""
     import custodia

@@ -12,7 +12,6 @@ ledger makes easy to find (the batch is absent from it).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from custodia.schemas import STORED
@@ -22,11 +21,15 @@ LEDGER = "custodia_exported_batches"
 
 
 def exported_batches(store: Store, url: str, properties: dict) -> set[str]:
-    """Batch ids already recorded in the database's ledger (a short list)."""
-    try:
-        ledger = store.spark.read.jdbc(url, LEDGER, properties=properties)
-    except (AnalysisException, Exception):
+    """Batch ids already recorded in the database's ledger (a short list); none where it has no ledger yet.
+
+    The database's own catalogue says whether the ledger exists, so a failed
+    read is raised and never taken for an empty ledger.
+    """
+    listed = f"(SELECT table_name FROM information_schema.tables WHERE lower(table_name) = '{LEDGER}') listed"
+    if store.spark.read.jdbc(url, listed, properties=properties).isEmpty():
         return set()
+    ledger = store.spark.read.jdbc(url, LEDGER, properties=properties)
     return {r["batch"] for r in ledger.select("batch").distinct().collect()}
 
 

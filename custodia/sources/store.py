@@ -119,6 +119,11 @@ class Store:
             picked = picked.where(F.col("_rbatch").isNull() | (F.col("batch") >= F.col("_rbatch")))
         return picked.select(f"{table}.*")
 
+    def with_batches(self, table: str) -> DataFrame:
+        """Every appended row of one table with its batch (``_batch``)."""
+        rows = self._rows().where(F.col("table_name") == table)
+        return rows.select(f"{table}.*", F.col("batch").alias("_batch"))
+
     def given(self, table: str) -> DataFrame:
         if self.base is None or table not in STORED:
             return self.spark.createDataFrame([], STORE_TABLES[table])
@@ -162,7 +167,8 @@ class Store:
                     *ROWS_SCHEMA.fieldNames()
                 )
             )
-        union = reduce(DataFrame.unionByName, parts)
+        # Gather each batch's rows of a table into few files; large ones are split again.
+        union = reduce(DataFrame.unionByName, parts).hint("rebalance", F.col("batch"), F.col("table_name"))
         (
             union.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -82,6 +82,30 @@ def test_one_pass_incremental_equals_day_by_day(spark, data_dir):
         assert sorted(map(tuple, once.appended(t).collect())) == sorted(map(tuple, days.appended(t).collect())), t
 
 
+def test_only_disordered_bookings_are_loaded_in_turn(spark, data_dir):
+    from custodia.plans.loads import disordered_bookings, incremental_load, mark_late_by_arrival, utc_date
+
+    root = os.path.join(data_dir, "sf0.001")
+    parsed = Captures(spark, root).parsed
+    # Made up for the test: some polled pages show another booking's number and arrive two days later, out of that booking's order.
+    busy = parsed.where("source = 'poll' AND inmate_id IS NOT NULL").groupBy("inmate_id").count().orderBy(F.desc("count"), "inmate_id").first()[0]
+    shown = (F.col("source") == "poll") & (F.col("fetch_id") % 3 == 0) & F.col("inmate_id").isNotNull()
+    parsed = parsed.withColumns({
+        "inmate_id": F.when(shown, busy).otherwise(F.col("inmate_id")),
+        "requested_id": F.when(shown, F.concat(F.lit("2026-0301"), "fetch_id")).otherwise(F.col("requested_id")),
+        "archived_at": F.when(shown, F.col("archived_at") + F.expr("INTERVAL 2 DAYS")).otherwise(F.col("archived_at")),
+    })
+    through = "2026-03-05"
+    dated = parsed.withColumn("_batch", utc_date(F.col("archived_at")).cast("string")).where(F.col("_batch") <= through)
+    on_time = mark_late_by_arrival(dated, Captures(spark, root).stored("poll")).where("NOT _late")
+    assert [r.inmate_id for r in disordered_bookings(on_time).collect()] == [busy]
+    days, once = _store(spark, root), _store(spark, root)
+    batches = incremental_load(days, parsed, through=through, one_pass=False)
+    assert incremental_load(once, parsed, through=through) == batches
+    for t in (*LOAD_TABLES, "late"):
+        assert sorted(map(str, once.appended(t).collect())) == sorted(map(str, days.appended(t).collect())), t
+
+
 def test_load_ignores_input_order_and_partitioning(spark, data_dir):
     from custodia.plans.loads import load_rows
     from custodia.sources.store import STORE_TABLES
