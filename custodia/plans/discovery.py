@@ -65,7 +65,8 @@ hits AS (SELECT DISTINCT day, seq FROM valid WHERE http_status = 200),
 gaps AS (SELECT day, seq, seq - coalesce(lag(seq) OVER (PARTITION BY day ORDER BY seq), 0) AS gap
          FROM hits WHERE seq > 0),
 stops AS (SELECT day, min(seq) AS stop FROM gaps WHERE gap > 20 GROUP BY day),
-marked AS (SELECT g.*, (s.stop IS NULL OR g.seq < s.stop) AS reached FROM gaps g LEFT JOIN stops s USING (day)),
+marked AS (SELECT g.*, (s.stop IS NULL OR g.seq < s.stop) AS reached FROM gaps g LEFT JOIN stops s USING (day)
+           UNION ALL SELECT day, seq, 0, FALSE FROM hits WHERE seq = 0),
 cursors AS (
   SELECT d.day, coalesce(max(m.seq) FILTER (WHERE m.reached), 0) AS last_seq
   FROM (SELECT DISTINCT day FROM valid) d LEFT JOIN marked m USING (day) GROUP BY d.day

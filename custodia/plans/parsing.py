@@ -15,11 +15,20 @@ from custodia.functions import text as txt
 from custodia.operators import parse
 from custodia.plans.context import Captures
 from custodia.schemas import RAW_FIELDS
+from custodia.session import materialized
+from custodia.sources.tables import repeated_deliveries
 
 
 def read_captures(spark: SparkSession, root: str) -> DataFrame:
-    """The archive with its declared schema, one row per fetch_id."""
-    return Captures(spark, root).fetches.dropDuplicates(["fetch_id"])
+    """The archive with its declared schema, one row per fetch_id.
+
+    Copies are looked up by file and row, so that page text stays where it is
+    read as long as the table of copies is small enough to broadcast.
+    """
+    fetches = Captures(spark, root).fetches
+    copies = materialized(repeated_deliveries(fetches), "copies")
+    places = fetches.select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+    return places.join(copies, ["file_path", "row_index"], "left_anti").select(fetches.columns)
 
 
 def classify_responses(spark: SparkSession, root: str) -> DataFrame:

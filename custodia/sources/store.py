@@ -21,13 +21,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodia.schemas import LOAD_TABLES, REJECTS, STORED, TYPED_CAPTURES
-from custodia.sources.tables import read_table
+from custodia.sources.tables import read_if_present, read_table
 
 LOADED = T.StructType([T.StructField("fetch_id", T.LongType())])
 LATE = T.StructType(
@@ -67,11 +66,8 @@ class Store:
 
     # -- reading ---------------------------------------------------------
     def _markers(self) -> list[tuple[str, str]]:
-        try:
-            markers = self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.path}/completed")
-            return sorted({(r["batch"], r["kind"]) for r in markers.collect()})
-        except AnalysisException:
-            return []
+        markers = read_if_present(self.spark, MARKER_SCHEMA, f"{self.path}/completed")
+        return sorted({(r["batch"], r["kind"]) for r in markers.collect()}) if markers is not None else []
 
     def completed(self) -> list[str]:
         """Ids of completed batches, in load order (a short list: one per batch)."""
@@ -82,10 +78,7 @@ class Store:
         return [b for b, kind in self._markers() if kind == "repair"]
 
     def _rows(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(ROWS_SCHEMA).parquet(f"{self.path}/rows")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, ROWS_SCHEMA, f"{self.path}/rows")
 
     def appended(
         self,

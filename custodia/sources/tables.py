@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from custodia.schemas import FETCHES, STORED, TABLE_SCHEMAS
 
@@ -39,12 +41,20 @@ def distinct_captures(fetches: DataFrame) -> DataFrame:
     return fetches.dropDuplicates(["fetch_id"])
 
 
+def repeated_deliveries(fetches: DataFrame) -> DataFrame:
+    """Where the archive holds a fetch_id again: file and row of every copy but the first, found without page text."""
+    rows = fetches.select("fetch_id", F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+    first = rows.groupBy("fetch_id").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    again = rows.alias("r").join(first.alias("f"), F.col("r.fetch_id").eqNullSafe(F.col("f.fetch_id")))
+    return again.where("place != first").select("place.*")
+
+
 def capture_columns(fetches: DataFrame) -> DataFrame:
     """The archive without page text, so scans never read ``html``."""
     return fetches.select(*CAPTURE_COLUMNS)
 
 
-def read_if_present(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where nothing was written yet; any other failure is raised."""
     try:
         return spark.read.schema(schema).parquet(path)

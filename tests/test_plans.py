@@ -4,6 +4,7 @@ import os
 
 from custodia.operators import histories as hist
 from custodia.operators import parse
+from custodia.plans import parsing
 from custodia.plans.context import Captures
 
 
@@ -19,6 +20,15 @@ def test_parse_has_one_python_stage_and_prunes_columns(spark, data_dir):
     assert "html" not in ids_plan
 
 
+def test_captures_are_read_once_each_without_moving_pages(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    got = parsing.read_captures(spark, root)
+    assert "Exchange hashpartitioning" not in _plan(got)
+    plain = Captures(spark, root).fetches.distinct()
+    assert got.count() == plain.count() == got.select("fetch_id").distinct().count()
+    assert got.exceptAll(plain).isEmpty()
+
+
 def test_histories_window_on_booking_and_chunk(spark, data_dir):
     ctx = Captures(spark, os.path.join(data_dir, "sf0.001"))
     rows = hist.sequenced_histories(ctx.observations, {n: ctx.stored(n) for n in hist.SEQUENCED})
