@@ -31,9 +31,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's perplexity under a model of trusted text, and whether it is accepted for training."""
+    """Every document's perplexities under models of trusted text, and whether it is accepted for training."""
     trusted = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1")
-    return quality.judge(documents(spark, root), trusted).select("doc_id", "lang", "perplexity", "threshold", "accepted")
+    return quality.judge(documents(spark, root), trusted).select(
+        "doc_id", "lang", "perplexity", "threshold", "form_perplexity", "form_threshold", "accepted")
 
 
 def anonymous_documents(spark: SparkSession, root: str) -> DataFrame:

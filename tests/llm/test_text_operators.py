@@ -133,6 +133,16 @@ def test_quality_separates_held_out_text(spark):
     assert not any(accepted[1000 + i] for i in range(20))
 
 
+def test_quality_knows_words_of_ordinary_shape(spark):
+    nouns, verbs = "cat dog bird horse child woman man teacher".split(), "sees hears likes follows helps meets".split()
+    good = [(i, " ".join(f"the {nouns[(i + k) % 8]} {verbs[(i * k) % 6]} the {nouns[(i * 3 + k * k) % 8]}" for k in range(12)), "en") for i in range(200)]
+    # Made-up gibberish of lower-case letters.
+    bad = [(1000 + i, " ".join(f"qz{chr(97 + k % 26)}x{chr(97 + (i + k) % 26)}v" for k in range(48)), "en") for i in range(10)]
+    table = spark.createDataFrame([*good, *bad], "doc_id long, text string, lang string")
+    accepted = {r.doc_id: r.accepted for r in quality.judge(table, table.where("doc_id < 100").select("doc_id")).collect()}
+    assert all(accepted[i] for i in range(200)) and not any(accepted[1000 + i] for i in range(10))
+
+
 def test_licence_scan_finds_changed_and_wrapped_notices(spark):
     mit = licenses.TEMPLATES[4][1].replace("sublicense", "relicense")
     texts = [f"Words before.\n\n{mit}\n\nWords after.", "x\nlicensed under cc by-nc 4.0\ny", "All rights were reserved for dinner.", None, ""]
