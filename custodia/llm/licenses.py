@@ -1,19 +1,22 @@
 """Licence notices in texts, by their likeness to known templates.
 
 A passage is compared with a template by the Dice coefficient of their word
-bigrams after normalising case, punctuation and white space. Sizes bound the
-coefficient, so most passages meet no template at all. Passages are a text's
-lines, its paragraphs and the whole text.
+bigrams after normalising case, punctuation and white space. A passage may begin
+and end at any word, so notices are found inside longer lines and across
+paragraphs. The best one begins and ends with bigrams of the template, and sizes
+bound the coefficient, so most places of a text meet no template at all.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custodia.llm.license_texts import TEXTS
 from custodia.session import ensure_python_stage
 
 #: Notices by SPDX identifier (or a plain name where there is none), as published or commonly written.
@@ -41,60 +44,102 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE
+        COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+        WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+        CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED
+        TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+        THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
+        USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that
+        the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS
+        ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+        AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+        DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
+        OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    *TEXTS.items(),
 ]
+#: Passages are first tried from so many places for each length of a template, then from all places near the best.
+PLACES = 200
 
 #: ASCII punctuation separates words.
 SPACED = str.maketrans({c: " " for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"})
 
 
-def bigrams(words: list[str]) -> Counter:
-    return Counter(zip(words, words[1:]))
-
-
 class Scanner:
-    """Compares passages with templates at a least Dice coefficient."""
+    """Finds the passages of a text whose Dice coefficient with a template reaches the least."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float):
         self.least = least
-        self.templates = [(name, bigrams(words), frozenset(words), len(words) - 1) for name, text in templates
-                          if len(words := text.lower().translate(SPACED).split()) > 1]
-        self.sizes = [size for *_, size in self.templates]
-        self.bounds = [(size * least / (2 - least), size * (2 - least) / least) for size in self.sizes]
-        self.longest = max((b for _, b in self.bounds), default=0)
-
-    def best(self, words: list[str]) -> tuple[float, str] | None:
-        """The most similar template's coefficient and name, if it reaches the least; ties go to the first name."""
-        size = len(words) - 1
-        near = [t for t, (low, high) in zip(self.templates, self.bounds) if low <= size <= high]
-        if not near:
-            return None
-        distinct, own, found = set(words), None, None
-        for name, pairs, vocabulary, length in near:
-            if len(vocabulary & distinct) < self.least * len(vocabulary) / 2:
-                continue
-            own = own or bigrams(words)
-            dice = 2 * (own & pairs).total() / (size + length)
-            if dice >= self.least and (found is None or (-dice, name) < (-found[0], found[1])):
-                found = dice, name
-        return found
+        self.templates = []
+        self.holders: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for name, text in templates:
+            words = text.lower().translate(SPACED).split()
+            if len(words) > 1:
+                pairs = Counter(zip(words, words[1:]))
+                for pair in pairs:
+                    self.holders[pair].append(len(self.templates))
+                self.templates.append((name, pairs, len(words) - 1))
+
+    def _from(self, first: int, hits: list[tuple[int, tuple[str, str]]], pairs: Counter, size: int) -> tuple[float, int, int]:
+        """The best passage that begins at a hit: coefficient, first and last bigram."""
+        start, left = hits[first][0], {}
+        same, best = 0, (0.0, start, start)
+        for at, pair in hits[first:bisect_left(hits, (start + int(size * (2 - self.least) / self.least) + 1,))]:
+            left[pair] = rest = left.get(pair, pairs[pair]) - 1
+            if rest >= 0:
+                same += 1
+                dice = 2 * same / (at - start + 1 + size)
+                if dice > best[0]:
+                    best = dice, start, at
+        return best
+
+    def passages(self, hits: list[tuple[int, tuple[str, str]]], pairs: Counter, size: int) -> list[tuple[float, int, int]]:
+        """Passages like one template, from places and bigrams (hits) that are also in the template."""
+        fewest, longest = size * self.least / (2 - self.least), int(size * (2 - self.least) / self.least)
+        starts = [k for k, (at, _) in enumerate(hits) if bisect_left(hits, (at + longest + 1,)) - k >= fewest]
+        step = max(1, size // PLACES)
+        tried = {k: self._from(k, hits, pairs, size) for k in starts[::step]}
+        if step > 1:
+            near = [k for k, (dice, *_) in tried.items() if dice >= self.least - 2 * step / size]
+            if near:
+                top = max(near, key=lambda k: tried[k][0])
+                tried |= {k: self._from(k, hits, pairs, size) for k in starts if abs(k - top) < step}
+        return [found for found in tried.values() if found[0] >= self.least]
 
     def scan(self, text: str | None) -> list[dict]:
-        """Each licence of a text once, with its highest coefficient."""
-        found: dict[str, float] = {}
-        passage: list[str] = []
-        lines = [line.split() for line in (text or "").lower().translate(SPACED).split("\n")]
-        whole = [w for line in lines for w in line] if sum(map(len, lines)) <= self.longest + 1 else []
-        passages = [*lines, whole]
-        for line in [*lines, []]:
-            if line:
-                passage += line
-            else:
-                passages.append(passage)
-                passage = []
-        for words in passages:
-            if 1 < len(words) <= self.longest + 1 and (match := self.best(words)):
-                found[match[1]] = max(match[0], found.get(match[1], 0.0))
-        return [{"license": name, "dice": dice} for name, dice in sorted(found.items())]
+        """Each licence of a text once, with its highest coefficient; a place belongs to the template that fits it best."""
+        words = (text or "").lower().translate(SPACED).split()
+        holders = self.holders
+        hits = [(at, pair) for at, pair in enumerate(zip(words, words[1:])) if pair in holders]
+        by_template = defaultdict(list)
+        for hit in hits:
+            for k in holders[hit[1]]:
+                by_template[k].append(hit)
+        found = []
+        for k, own in by_template.items():
+            name, pairs, size = self.templates[k]
+            if len(own) >= size * self.least / (2 - self.least):
+                found += [(-dice * dice * (end - start + 1 + size), name, dice, start, end) for dice, start, end in self.passages(own, pairs, size)]
+        licenses: dict[str, float] = {}
+        taken = bytearray(len(words))
+        for _, name, dice, start, end in sorted(found):
+            if not any(taken[start:end + 1]):
+                taken[start:end + 1] = b"\1" * (end + 1 - start)
+                licenses[name] = max(dice, licenses.get(name, 0.0))
+        return [{"license": name, "dice": dice} for name, dice in sorted(licenses.items())]
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:

@@ -150,6 +150,17 @@ def test_licence_scan_finds_changed_and_wrapped_notices(spark):
     assert [[x.license for x in r.licenses] for r in sorted(got)] == [["MIT"], ["CC-BY-NC-4.0"], [], [], []]
 
 
+def test_licence_scan_finds_notices_anywhere():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    mit = licenses.TEMPLATES[4][1].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    long = "Other words stand here. " * 100
+    assert [x["license"] for x in scanner.scan(f"{long}\n\n{mit}\n\n{long}")] == ["MIT"]
+    assert [x["license"] for x in scanner.scan("Copyright 2021 Example Authors. Licensed under the MIT License.")] == ["MIT"]
+    assert [x["license"] for x in scanner.scan("This work is licensed under the GNU General Public License, version 2. " + long)] == ["GPL-2.0"]
+    for name, text in licenses.TEMPLATES:
+        assert name in [x["license"] for x in scanner.scan(f"{long}\n{text}\n{long}")]
+
+
 def test_page_text_keeps_the_article_only():
     page = ("<html><title>T</title><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy, now. Cheap, good!</div><article><h1>Head &amp; line</h1>"
             "<p><b>One<br>two, three.<p>Four,\n five. Six.</p></article><div id=comments><p>Nice, thanks. Really, it is!</p></div><footer>&copy; x</footer>")
