@@ -6,7 +6,7 @@ buttons short ones without. Both ratios are smoothed over neighbouring nodes in
 page order, fused into one score and held against a threshold. The smallest
 element around the chosen nodes is the article; headings and short paragraphs
 inside it belong to it too. Elements that declare themselves furniture (menus,
-adverts, forms, comments) never count.
+adverts, controls of forms, comments) never count, unless they only wrap the page.
 """
 
 from __future__ import annotations
@@ -31,25 +31,33 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"},
           "th": {"td", "th", "p"}} | {t: {"p"} for t in "article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
 SCOPES = frozenset("article aside body div footer form header main nav ol section table ul".split())
-FURNITURE = frozenset("aside button dialog footer form header head menu nav".split())
-MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav\w*|newsletter|notice|popup|"""
-                    r"""promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?![a-z])""", re.I)
+FURNITURE = frozenset("aside button dialog footer header head label legend menu nav".split())
+#: These hold the page or its article, whatever their names say.
+WRAPPERS = frozenset("html body main article".split())
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names of furniture; names such as has-sidebar or no-ads tell about the page instead.
+MARKED = re.compile(r"""(?!(?:.*[-_])?(?:has|have|is|no|not|with|without|show|hide)[-_])(?:.*[^a-z])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|"""
+                    r"""nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:[^a-z].*)?""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?。，！？、]")
 #: A path is content from this share of the page's highest score.
 THRESHOLD = 0.1
 
 
-def text_nodes(page: str) -> list[tuple[tuple[str, ...], int, bool, str]]:
-    """Blocks of text in page order: path of block elements with their places, element number, furniture or not, text."""
-    stack: list[tuple[str, int, bool]] = []
-    nodes: list[tuple[tuple[str, ...], int, bool, str]] = []
+def _marked(attributes: str) -> bool:
+    return any(MARKED.fullmatch(name) for values in NAMES.findall(attributes) for name in "".join(values).split())
+
+
+def text_nodes(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """Blocks of text in page order, without furniture: path of block elements with their places, text."""
+    stack: list[tuple[str, int, bool, bool]] = []
+    nodes: list[tuple[tuple[str, ...], bool, list[str], str]] = []
     parts: list[str] = []
     count = at = 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            nodes.append((tuple(f"{t}#{n}" for t, n, _ in stack), len(nodes), any(f for *_, f in stack), text))
+            nodes.append((tuple(f"{t}#{n}" for t, n, *_ in stack), any(f for _, _, f, _ in stack), [f"{t}#{n}" for t, n, _, m in stack if m], text))
         parts.clear()
 
     for m in TOKEN.finditer(page):
@@ -73,20 +81,27 @@ def text_nodes(page: str) -> list[tuple[tuple[str, ...], int, bool, str]]:
         if tag not in VOID and not m[4].endswith("/"):
             count += 1
             inside = any(t in ("article", "main") for t, *_ in stack)
-            stack.append((tag, count, tag in FURNITURE and not (tag == "header" and inside) or bool(MARKED.search(m[4]))))
+            stack.append((tag, count, tag in FURNITURE and not (tag == "header" and inside), tag not in WRAPPERS and _marked(m[4])))
     parts.append(page[at:])
     close_block()
-    return nodes
+    held = defaultdict(int)
+    for _, _, marked, text in nodes:
+        for element in marked:
+            held[element] += len(text)
+    most = sum(len(text) for *_, text in nodes) / 2
+    articles = [path for path, *_ in nodes if any(e.startswith(("article#", "main#")) for e in path)]
+    around = {e for e, size in held.items() if size > most and all(e in path for path in articles)}
+    return [(path, text) for path, furniture, marked, text in nodes if not furniture and around.issuperset(marked)]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none."""
-    nodes = [n for n in text_nodes(page or "") if not n[2]]
+    nodes = text_nodes(page or "")
     if not nodes:
         return ""
     length, marks, times = defaultdict(float), defaultdict(float), defaultdict(int)
-    paths = [tuple(t.partition("#")[0] for t in path) for path, *_ in nodes]
-    for path, (*_, text) in zip(paths, nodes):
+    paths = [tuple(t.partition("#")[0] for t in path) for path, _ in nodes]
+    for path, (_, text) in zip(paths, nodes):
         length[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         times[path] += 1
@@ -94,7 +109,7 @@ def main_text(page: str | None) -> str:
     smooth = [[sum(r[k] for r in ratios[max(0, i - 1):i + 2]) / len(ratios[max(0, i - 1):i + 2]) for k in (0, 1)] for i in range(len(ratios))]
     scores = [(a[0] + b[0]) * (1 + a[1] + b[1]) for a, b in zip(ratios, smooth)]
     least = THRESHOLD * max(scores)
-    chosen = [path for (path, *_), score in zip(nodes, scores) if score >= least]
+    chosen = [path for (path, _), score in zip(nodes, scores) if score >= least]
     around = chosen[0]
     for path in chosen[1:]:
         same = 0
@@ -104,7 +119,7 @@ def main_text(page: str | None) -> str:
     if len(chosen) == 1 and len(around) > 1:
         around = around[:-1]
     whole = around and around[-1].partition("#")[0] not in ("html", "body")
-    return "\n".join(text for (path, *_, text), score in zip(nodes, scores) if (whole and path[:len(around)] == around) or score >= least)
+    return "\n".join(text for (path, text), score in zip(nodes, scores) if (whole and path[:len(around)] == around) or score >= least)
 
 
 def extracted(pages: DataFrame, column: str = "html") -> Column:

@@ -161,6 +161,13 @@ def test_licence_scan_finds_notices_anywhere():
         assert name in [x["license"] for x in scanner.scan(f"{long}\n{text}\n{long}")]
 
 
+def test_page_text_keeps_articles_in_marked_wrappers():
+    article = "<h1>Head</h1><p>One two, three. Four, five.</p><p>Six, seven. Eight, nine.</p>"
+    for start in ("<body class='has-sidebar'>", "<body class='menu'>", "<div class='content no-ads'>", "<form id=page>", "<div class='social'>"):
+        page = f"<html>{start}<nav>Home</nav><div>{article}</div><div class='site-footer'>Legal</div>"
+        assert page_text.main_text(page) == "Head\nOne two, three. Four, five.\nSix, seven. Eight, nine."
+
+
 def test_page_text_keeps_the_article_only():
     page = ("<html><title>T</title><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy, now. Cheap, good!</div><article><h1>Head &amp; line</h1>"
             "<p><b>One<br>two, three.<p>Four,\n five. Six.</p></article><div id=comments><p>Nice, thanks. Really, it is!</p></div><footer>&copy; x</footer>")
