@@ -33,8 +33,13 @@ SURNAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 #: What each kind of entity looks like. No two kinds share a value. Cheap tests of a place's own character come first.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-PHONE = r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-COUNTRY = r"^\+?\d{1,3}(?=[ .-]?\()|^\+\d{1,3}"
+#: Telephone numbers: international in any grouping, then as grouped in North America, France, Spain and Germany.
+PHONE = (r"(?<![\w+])(?:\+\d(?:[ ./()-]{0,3}\d){7,14}(?!\d)"
+         r"|(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+         r"|(?<![\d,.][.,-])(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})"
+         r"|[6-9]\d\d(?:(?: \d{3}){2}|(?:-\d{3}){2}|(?: \d\d){3})|[89]\d \d{3} \d\d \d\d"
+         r"|(?=\(?0(?:[ ()/-]{0,3}\d){7,11}(?![ -]?\d))(?:\(0[1-9]\d{1,4}\)|0[1-9]\d{1,4}(?=[ /-])) ?[/-]? ?\d{3,}(?:[ -]\d{2,})*)(?![ -]?\d))")
+COUNTRY = r"^\+?\d{1,3}(?=[ .-]?\()|^\+\d{1,3}|^\(?0"
 SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){11,18}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)"

@@ -115,6 +115,19 @@ def test_surrogates_keep_identity_and_form(spark):
     assert first[3].startswith("password=") and len(first[3]) == len(texts[3]) and first[3] != texts[3]
 
 
+def test_surrogates_for_telephone_numbers_of_many_countries(spark):
+    # Made-up telephone numbers.
+    numbers = ["+49 30 1234567", "+33 1 23 45 67 89", "01 23 45 67 89", "+34 612 345 678", "612 345 678", "91 123 45 67", "030 1234567", "0171/1234567",
+               "(089) 123456", "+442079460958", "(275) 555-7228", "+49 (0)30 1234567"]
+    others = ["Born on 01-02-2024 12:30.", "Costs 1.612 345 or 0.5, in 2024 30 times."]
+    texts = [f"Call {n}, please." for n in numbers] + others
+    got = {r.doc_id: r.text for r in pii.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    for i, number in enumerate(numbers):
+        digits = "".join(c for c in number if c.isdigit())
+        assert digits[-6:] not in "".join(c for c in got[i] if c.isdigit()) and got[i].startswith("Call ") and len(got[i]) == len(texts[i]), number
+    assert [got[len(numbers) + i] for i in range(len(others))] == others
+
+
 def test_surrogates_are_distinct(spark):
     values = spark.range(3000).select(F.concat(F.lit("10.0."), (F.col("id") / 250).cast("int"), F.lit("."), F.col("id") % 250).alias("value"))
     names = spark.createDataFrame([(a + b,) for a in "BCDFG" for b in "aeiou"], "value string")
