@@ -156,6 +156,14 @@ def test_quality_knows_words_of_ordinary_shape(spark):
     assert all(accepted[i] for i in range(200)) and not any(accepted[1000 + i] for i in range(10))
 
 
+def test_quality_of_a_small_language_is_its_own(spark):
+    rows = [(100 * n + i, " ".join(f"{chr(97 + n)}{(i * k + n) % (5 + n)}" for k in range(20)), f"l{n:02}") for n in range(18) for i in range(25 - n)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    both = [docs.where("lang = 'l17'").first().threshold for docs in
+            (quality.judge(part, part.select("doc_id")) for part in (table, table.where("lang = 'l17'")))]
+    assert both[0] == pytest.approx(both[1])
+
+
 def test_licence_scan_finds_changed_and_wrapped_notices(spark):
     mit = licenses.TEMPLATES[4][1].replace("sublicense", "relicense")
     texts = [f"Words before.\n\n{mit}\n\nWords after.", "x\nlicensed under cc by-nc 4.0\ny", "All rights were reserved for dinner.", None, ""]
