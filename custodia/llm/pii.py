@@ -2,7 +2,7 @@
 
 Entities are found by pattern: e-mail addresses, telephone and card numbers, IP
 addresses, access keys and passwords, and names introduced by a known given name
-or a title. Each distinct entity gets one surrogate for the whole corpus, so
+or a title, with all other mentions of the surname in the same text. Each distinct entity gets one surrogate for the whole corpus, so
 mentions of one person or address still belong together; surrogates that
 collide with each other or with an entity of the corpus are drawn again, so
 different entities stay different. Everything is built from Spark's own
@@ -15,18 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodia.llm.components import written
+from custodia.llm.given_names import BY_LETTER, GIVEN_NAMES
 from custodia.session import work_dir
 
-#: Given names by script and gender; a name's surrogate is another of its list.
-GIVEN_NAMES = {
-    ("latin", "f"): ["Margaret", "Jennifer", "Elizabeth", "Barbara", "Patricia", "Claudia", "Monika", "Isabelle", "Camille",
-                     "Carmen", "Gabriela", "Lucía"],
-    ("latin", "m"): ["Michael", "William", "Robert", "Joseph", "Matthew", "Wolfgang", "Jürgen", "François", "Guillaume",
-                     "Miguel", "Rodrigo", "Felipe"],
-    ("cyrillic", "f"): ["Ольга", "Татьяна", "Светлана", "Наталья", "Екатерина", "Людмила"],
-    ("cyrillic", "m"): ["Дмитрий", "Сергей", "Владимир", "Николай", "Михаил", "Андрей"],
-}
-GIVEN = "(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + ")"
+#: Grouped by first letter, which settles most places at once.
+GIVEN = "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in BY_LETTER.items()) + r")(?!\p{L})"
 TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra)"
 SURNAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 
@@ -45,10 +38,13 @@ CARD = r"(?<![\w.-])\d(?:[ -]?\d){11,18}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)"
 SECRET = (r"""(?<=[=:]\s{0,2}["']?)(?<=(?:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}["']?)"""
           r"[A-Za-z0-9/+_-]{8,}")
-NAME = rf"(?:(?<!\p{{L}}){GIVEN}(?= {SURNAME})|(?<= )(?:(?<=(?<!\p{{L}}){GIVEN} )|(?<=(?<!\p{{L}}){TITLE}\.? )){SURNAME})"
+NAMED = rf"(?<= )(?:(?<=(?<!\p{{L}}){GIVEN} )|(?<=(?<!\p{{L}}){TITLE}\.? )){SURNAME}"
+NAME = rf"(?:(?<!\p{{L}}){GIVEN}(?= {SURNAME})|{NAMED})"
 ENTITY = rf"(?=[\d+(])(?:{IP}|{PHONE}|{SSN}|{CARD})|(?=\p{{Lu}})(?:{ACCESS_KEY}|{NAME})|{SECRET}|{EMAIL}"
 #: Every text with an entity has one of these, which most texts don't.
 SIGN = rf"[\d@=:]|(?=\p{{Lu}})(?:{GIVEN}|{TITLE})[. ]"
+#: Given names alone are no surnames to look for.
+ALONE = rf"^{GIVEN}$"
 
 #: A character is replaced by one of its own class; others stay as they are.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
@@ -133,6 +129,14 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     return done
 
 
+def _entities(text: Column) -> Column:
+    """The pattern of a text's entities: those of any text, and the surnames that it introduces wherever they stand alone."""
+    surnames = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){NAMED}"), F.lit(0)))
+    surnames = F.filter(surnames, lambda name: ~name.rlike(ALONE))
+    own = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(surnames, "|"), F.lit(rf")(?!\p{{L}})|{ENTITY}"))
+    return F.when(F.size(surnames) > 0, own).otherwise(F.lit(ENTITY))
+
+
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every entity in its whole texts replaced by its surrogate; other text and columns are unchanged.
 
@@ -145,11 +149,11 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     touched = docs.where(found)
     touched = touched.select(F.unhex(F.sha2(F.col(text), 256)).alias("digest"), F.struct("*").alias("doc"))
     body = F.col("doc").getField(text)
-    mentions = (touched.dropDuplicates(["digest"]).select("digest", F.posexplode(F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0))))
+    mentions = (touched.dropDuplicates(["digest"]).select("digest", F.posexplode(F.regexp_extract_all(body, _entities(body), F.lit(0))))
                 .select("digest", "pos", F.col("col").alias("value")))
     mentions = written(mentions, f"{work_dir(docs.sparkSession, 'entities')}/mentions")
     renamed = mentions.join(surrogates(mentions.select("value").distinct(), key), "value")
     by_text = renamed.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("pos", "surrogate"))).getField("surrogate").alias("new"))
-    whole = F.array_join(F.zip_with(F.split(body, ENTITY, -1), "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    whole = F.array_join(F.zip_with(F.split(body, _entities(body), -1), "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = touched.join(by_text, "digest").select(*[(whole if c == text else F.col("doc").getField(c)).alias(c) for c in docs.columns])
     return clean.unionByName(changed)

@@ -128,6 +128,15 @@ def test_surrogates_for_telephone_numbers_of_many_countries(spark):
     assert [got[len(numbers) + i] for i in range(len(others))] == others
 
 
+def test_surrogates_for_common_names_and_lone_surnames(spark):
+    # Made-up people.
+    texts = ["John Smith met Anna Schmidt.", "Maria Garcia came.", "Dr. Miller spoke. Later Miller said that Millerton is far.", "The Miller sang."]
+    got = {r.doc_id: r.text for r in pii.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    assert not any(name in " ".join([got[0], got[1]]) for name in ("John", "Smith", "Anna", "Schmidt", "Maria", "Garcia"))
+    words = got[2].split()
+    assert words[1] == words[4] != "Miller" and got[2].endswith("said that Millerton is far.") and got[3] == texts[3]
+
+
 def test_surrogates_are_distinct(spark):
     values = spark.range(3000).select(F.concat(F.lit("10.0."), (F.col("id") / 250).cast("int"), F.lit("."), F.col("id") % 250).alias("value"))
     names = spark.createDataFrame([(a + b,) for a in "BCDFG" for b in "aeiou"], "value string")
