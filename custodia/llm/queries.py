@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm import chunk_codec, licenses, packing, page_text, pii, quality, simhash, token_counts, vector_groups, vector_topk
+from custodia.llm import chunk_codec, licenses, packing, page_text, phrases, pii, quality, simhash, token_counts, vector_groups, vector_topk
 
 
 def tokenizer_file(name: str) -> str:
@@ -75,6 +75,11 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     return scanned.select("doc_id", F.inline("licenses"))
 
 
+def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, for vocabularies and boilerplate lists."""
+    return phrases.collocations(documents(spark, root))
+
+
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and other furniture."""
     pages = spark.read.parquet(f"{root}/pages.parquet")
