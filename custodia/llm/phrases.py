@@ -8,6 +8,10 @@ border turns out to be frequent, phrases that hold it may be frequent too, so it
 is proposed as well, and a further pass counts what became countable. Once no
 such phrase is left, every frequent phrase has been counted.
 
+These passes know phrases by 64-bit hashes, which are cheap to count. A last pass
+spells out and counts once more those whose hash is frequent, so phrases that
+share a hash are told apart.
+
 Proposals are kept as bit arrays of fixed size, so what every worker needs does
 not grow with the corpus. A full array proposes too much, which costs time and
 changes no count.
@@ -15,7 +19,7 @@ changes no count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -31,10 +35,11 @@ from custodia.session import ensure_python_stage, work_dir
 #: What divides words, and what also ends a piece that phrases lie within.
 BLANKS, ENDS = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text counted at once, but for longer single texts.
-RUN = 1 << 23
+RUN = 1 << 21
 #: Bits of the array that holds the proposals of one phrase length.
 FILTER_BITS = 1 << 25
-COUNTS = "lang string, size int, phrase string, proposed boolean, n long"
+KEYS = "size int, key long, proposed boolean, n long"
+NAMES = "lang string, size int, phrase string, n long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 KIND = np.zeros(256, np.uint8)
@@ -90,42 +95,69 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, piece, np.searchsorted(ends, starts, "right") - 1
 
 
-def _phrase_counts(texts: pa.Array, langs: pa.Array, longest: int, now: Filters, before: Filters, again: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases countable by the proposals ``now`` and, in a pass made ``again``, not by those ``before``."""
-    found, piece, text = _words(texts)
-    langs, found = langs.dictionary_encode(), found.dictionary_encode()
-    vocabulary = max(1, len(found.dictionary))
-    terms, ids, counts = np.unique(langs.indices.to_numpy()[text].astype(np.int64) * vocabulary + found.indices.to_numpy(),
-                                   return_inverse=True, return_counts=True)
-    lang, phrase = langs.dictionary.take(terms // vocabulary), found.dictionary.take(terms % vocabulary)
-    hashes = word_hashes = _joined_hash(_word_hash(langs.dictionary)[terms // vocabulary], _word_hash(found.dictionary)[terms % vocabulary])
-    word, word_ids = phrase, ids
-    size, places, fresh = 1, np.arange(len(ids)), np.full(len(terms), not again)
-    countable_before = np.full(len(terms), again)
+class _Phrases:
+    """The phrases of one length in some texts: each distinct one, and where it stands."""
+
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        found, self.piece, text = _words(texts)
+        langs, found = langs.dictionary_encode(), found.dictionary_encode()
+        vocabulary = max(1, len(found.dictionary))
+        terms, self.ids, self.counts = np.unique(langs.indices.to_numpy()[text].astype(np.int64) * vocabulary + found.indices.to_numpy(),
+                                                 return_inverse=True, return_counts=True)
+        lang, word = terms // vocabulary, terms % vocabulary
+        self.langs, self.dictionary = langs.dictionary, found.dictionary
+        self.lang, self.words = lang, [word]
+        self.hashes = _joined_hash(_word_hash(langs.dictionary)[lang], _word_hash(found.dictionary)[word])
+        self.word_ids, self.word, self.word_hashes = self.ids, word, self.hashes
+        self.size, self.places = 1, np.arange(len(self.ids))
+
+    def lengthen(self, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Goes on to phrases one word longer, both parts of which are ``usable``; returns the parts of each."""
+        places, ids = self.places, self.ids
+        follows = np.flatnonzero((places[1:] == places[:-1] + 1) & usable[ids[1:]] & usable[ids[:-1]])
+        follows = follows[self.piece[places[follows]] == self.piece[places[follows] + self.size]]
+        first, rest, last = ids[follows], ids[follows + 1], self.word_ids[places[follows] + self.size]
+        _, at, self.ids, self.counts = np.unique(first * np.int64(len(usable)) + rest, return_index=True, return_inverse=True, return_counts=True)
+        first, rest, last = first[at], rest[at], last[at]
+        self.places, self.lang = places[follows], self.lang[first]
+        self.words = [*[w[first] for w in self.words], self.word[last]]
+        self.hashes = _joined_hash(self.hashes[first], self.word_hashes[last])
+        self.size += 1
+        return first, rest
+
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        words = [self.dictionary.take(w[chosen]) for w in self.words]
+        return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+
+def _key_counts(found: _Phrases, longest: int, now: Filters, before: Filters, again: bool) -> Iterator[pa.RecordBatch]:
+    """Counts by hash of the phrases countable by the proposals ``now`` and, in a pass made ``again``, not by those ``before``."""
+    counted = np.full(len(found.hashes), again)
     while True:
-        proposed = _proposed(now, size, hashes)
-        if fresh.any():
-            chosen = np.flatnonzero(fresh)
-            yield pa.RecordBatch.from_arrays(
-                [lang.take(chosen).cast(pa.string()), pa.array(np.full(len(chosen), size, np.int32)), phrase.take(chosen).cast(pa.string()),
-                 pa.array(proposed[chosen]), pa.array(counts[chosen])], ["lang", "size", "phrase", "proposed", "n"])
-        if size == longest or len(places) < 2:
+        proposed, fresh = _proposed(now, found.size, found.hashes), ~counted
+        sizes = pa.array(np.full(np.count_nonzero(fresh), found.size, np.int32))
+        yield pa.RecordBatch.from_arrays([sizes, pa.array(found.hashes[fresh].view(np.int64)), pa.array(proposed[fresh]),
+                                          pa.array(found.counts[fresh])], ["size", "key", "proposed", "n"])
+        if found.size == longest:
             return
-        old = countable_before & _proposed(before, size, hashes) if again else countable_before
-        # A phrase one word longer starts where two countable ones follow one another within a piece.
-        follows = np.flatnonzero((places[1:] == places[:-1] + 1) & (piece[places[1:]] == piece[places[:-1]])
-                                 & proposed[ids[1:]] & proposed[ids[:-1]])
-        follows = follows[piece[places[follows]] == piece[places[follows] + size]]
-        first, rest, last = ids[follows], ids[follows + 1], word_ids[places[follows] + size]
-        places = places[follows]
-        keys, at, ids, counts = np.unique(first * np.int64(len(hashes)) + rest, return_index=True, return_inverse=True, return_counts=True)
-        first, rest, last = first[at], rest[at], last[at]
-        countable_before = old[first] & old[rest]
-        fresh = ~countable_before
-        lang = lang.take(first)
-        phrase = pc.binary_join_element_wise(phrase.take(first), word.take(last), pa.scalar(" ", pa.large_string()))
-        hashes = _joined_hash(hashes[first], word_hashes[last])
-        size += 1
+        old = counted & _proposed(before, found.size, found.hashes) if again else counted
+        first, rest = found.lengthen(proposed)
+        counted = old[first] & old[rest]
+
+
+def _name_counts(found: _Phrases, longest: int, frequent: Filters) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases whose hash is ``frequent``, spelled out, and all words of each language as the phrase of no words."""
+    words = np.bincount(found.lang, found.counts, len(found.langs)).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([found.langs, pa.array(np.zeros(len(words), np.int32)), pa.array([""] * len(words)), pa.array(words)],
+                                     ["lang", "size", "phrase", "n"])
+    while True:
+        kept = _proposed(frequent, found.size, found.hashes)
+        chosen = np.flatnonzero(kept)
+        yield pa.RecordBatch.from_arrays([found.langs.take(found.lang[chosen]), pa.array(np.full(len(chosen), found.size, np.int32)),
+                                          found.spelled(chosen), pa.array(found.counts[chosen])], ["lang", "size", "phrase", "n"])
+        if found.size == longest:
+            return
+        found.lengthen(kept)
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -137,41 +169,30 @@ def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(a, b - a)
 
 
-def _counted(docs: DataFrame, longest: int, now: Filters, before: Filters = None, again: bool = False) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((now, before))
+def _over_texts(docs: DataFrame, count: Callable[..., Iterator[pa.RecordBatch]], schema: str, *settings) -> DataFrame:
+    """The rows that ``count`` gives for runs of texts, with the broadcast ``settings``, added up."""
+    shared = docs.sparkSession.sparkContext.broadcast(settings)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = shared.value
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in _runs(batch):
-                yield from _phrase_counts(run["text"], run["lang"], longest, now, before, again)
-
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase", "proposed").agg(F.sum("n").alias("n"))
-
-
-def _filter_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for size in pc.unique(batch["size"]).to_pylist():
-            rows = batch.filter(pc.equal(batch["size"], size))
-            words = pc.split_pattern(rows["phrase"], " ").flatten()
-            hashes = _joined_hash(np.repeat(_word_hash(rows["lang"]), size), _word_hash(words)).reshape(-1, size)
-            bits = np.concatenate(_bits(reduce(_joined_hash, hashes.T)))
-            cells, at = np.unique(bits >> np.uint64(6), return_inverse=True)
-            values = np.zeros(len(cells), np.uint64)
-            np.bitwise_or.at(values, at, np.uint64(1) << (bits & np.uint64(63)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cells), size, np.int32)), pa.array(cells.astype(np.int32)),
-                                              pa.array(values.view(np.int64))], ["size", "cell", "bits"])
-
-
-def _filters(phrases: DataFrame, earlier: Filters = None) -> Filters:
-    """``earlier`` proposals and ``phrases`` (lang, size, phrase) besides."""
-    cells = phrases.select("lang", "size", "phrase").mapInArrow(_filter_cells, "size int, cell int, bits long")
-    rows = cells.groupBy("size", "cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    out = {size: bits.copy() for size, bits in (earlier or {}).items()}
-    sizes, places, bits = [rows[c].to_numpy() for c in ("size", "cell", "bits")]
+                yield from count(_Phrases(run["text"], run["lang"]), *shared.value)
+
+    rows = docs.select("text", "lang").mapInArrow(counted, schema)
+    return rows.groupBy(*[c for c in rows.columns if c != "n"]).agg(F.sum("n").alias("n"))
+
+
+def _filters(keys: DataFrame, earlier: Filters = None) -> Filters:
+    """``earlier`` proposals, and phrases by size and hash besides."""
+    places = [F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)), F.shiftright("key", 32).bitwiseAND(F.lit(FILTER_BITS - 1))]
+    bits = keys.select("size", F.explode(F.array(*places)).alias("bit"))
+    cells = bits.groupBy("size", F.shiftright("bit", 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))")).alias("bits")).toArrow()
+    out = {size: held.copy() for size, held in (earlier or {}).items()}
+    sizes, at, values = [cells[c].to_numpy() for c in ("size", "cell", "bits")]
     for size in np.unique(sizes).tolist():
         held = out.setdefault(size, np.zeros(FILTER_BITS // 64, np.uint64))
-        held[places[sizes == size]] |= bits[sizes == size].view(np.uint64)
+        held[at[sizes == size]] |= values[sizes == size].view(np.uint64)
     return out
 
 
@@ -182,19 +203,20 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, fraction: float
     (lang, n); counts are exact whatever the sampled ``fraction`` proposes.
     """
     folder = work_dir(docs.sparkSession, "phrases")
-    sample = _counted(docs.sample(fraction, seed=1), longest - 1, None)
-    now = _filters(sample.where(F.col("n") >= max(1, int(least * fraction / 2))))
-    counts = written(_counted(docs, longest, now).where((F.col("n") >= least) | (F.col("size") == 1)), f"{folder}/0")
-    totals = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    found = [counts.where(F.col("n") >= least)]
+    sample = _over_texts(docs.sample(fraction, seed=1), _key_counts, KEYS, longest - 1, None, None, False)
+    now, before = _filters(sample.where(F.col("n") >= max(1, int(least * fraction)))), None
+    found = []
     while True:
+        keys = _over_texts(docs, _key_counts, KEYS, longest, now, before, bool(found)).where(F.col("n") >= least)
+        found.append(written(keys, f"{folder}/{len(found)}"))
         missed = found[-1].where(~F.col("proposed") & (F.col("size") < longest))
         if missed.isEmpty():
             break
         before, now = now, _filters(missed, now)
-        more = _counted(docs, longest, now, before, again=True).where(F.col("n") >= least)
-        found.append(written(more, f"{folder}/{len(found)}"))
-    return reduce(DataFrame.unionByName, found).drop("proposed"), totals
+    frequent = _filters(reduce(DataFrame.unionByName, found))
+    names = _over_texts(docs, _name_counts, NAMES, longest, frequent).where((F.col("n") >= least) | (F.col("size") == 0))
+    names = written(names, f"{folder}/names")
+    return names.where("size > 0"), names.where("size = 0").select("lang", "n")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000, text: str = "text",
