@@ -20,6 +20,7 @@ from custodia.operators.visits import register_bookings, visit_log
 from custodia.plans.context import Captures
 from custodia.schemas import HISTORIES, LOAD_TABLES, STORED
 from custodia.session import materialized, work_dir
+from custodia.sources.booking_state import BookingState, bucket_of
 from custodia.sources.store import STORE_TABLES, Store
 
 SOURCES = ("intake", "poll")
@@ -124,15 +125,28 @@ def _flag_late(keyed: DataFrame, thresholds: DataFrame, on: list[str]) -> DataFr
 
 
 def load_batch(store: Store, parsed: DataFrame, batch: str, sources=SOURCES) -> list[str]:
-    """Load one arrival batch onto the state its earlier batches left, setting aside late captures."""
-    state = store.state(before=batch)
-    marked = late_captures_in(parsed.where(F.col("source").isin(*sources)), state["poll"])
+    """Load one arrival batch onto the state its earlier batches left, setting aside late captures.
+
+    What the captures are compared with comes from the store's booking state, so
+    a batch reads the buckets of its own bookings and days, however much is
+    stored. Captures delivered before are skipped, loaded or set aside.
+    """
+    state = BookingState(store)
+    version = state.version(before=batch)
+    picked = parsed.where(F.col("source").isin(*sources))
+    stored, buckets = state.for_captures(version, picked)
+    new = picked.join(stored["loaded"], on="fetch_id", how="left_anti")
+    marked = late_captures_in(new, stored["poll"])
     on_time = marked.where(~F.col("_late")).drop("_late", "_booking")
-    rows = load_rows(on_time, state, sources)
-    late = marked.where(F.col("_late")).join(state["loaded"].select("fetch_id"), on="fetch_id", how="left_anti")
+    rows = load_rows(on_time, stored, sources)
+    late = marked.where(F.col("_late"))
     rows["late"] = late.select("fetch_id", F.col("_booking").alias("inmate_id"))
     rows["captures"] = rows["captures"].unionByName(late.drop("_late", "_booking"))
-    return store.write(rows, batch)
+    store.write(rows, batch, ids=[])
+    captures = store.batch_rows(batch).where(F.col("table_name") == "captures").select("captures.*")
+    state.advance(batch, version, buckets, captures)
+    store.mark_complete([batch])
+    return [batch]
 
 
 def repair_late(store: Store, batch: str, sources=SOURCES) -> list[str]:
@@ -169,7 +183,14 @@ def repair_late(store: Store, batch: str, sources=SOURCES) -> list[str]:
         else:
             rows[name] = df.join(affected, on="inmate_id", how="left_semi")
     rows["repaired"] = affected
-    return store.write(rows, batch)
+    booking_state = BookingState(store)
+    version = booking_state.version(before=batch)
+    store.write(rows, batch, ids=[])
+    buckets = [r[0] for r in affected.select(bucket_of(F.col("inmate_id"))).distinct().collect()]
+    nothing = parsed.select("fetch_id", "fetched_at").limit(0)
+    booking_state.advance(batch, version, buckets, nothing, affected)
+    store.mark_complete([batch], "repair")
+    return [batch]
 
 
 def arrival_batches(parsed: DataFrame) -> list[str]:

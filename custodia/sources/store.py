@@ -112,6 +112,11 @@ class Store:
             picked = picked.where(F.col("_rbatch").isNull() | (F.col("batch") >= F.col("_rbatch")))
         return picked.select(f"{table}.*")
 
+    def batch_rows(self, batch: str) -> DataFrame:
+        """Every row of one batch, complete or not, read from its own folder."""
+        folder = f"{self.path}/rows"
+        return self.spark.read.schema(ROWS_SCHEMA).option("basePath", folder).parquet(f"{folder}/batch={batch}")
+
     def with_batches(self, table: str) -> DataFrame:
         """Every appended row of one table with its batch (``_batch``)."""
         rows = self._rows().where(F.col("table_name") == table)
