@@ -136,3 +136,20 @@ def with_later_min(df: DataFrame, key: Sequence[str], order: str, value: str, ch
     out = rows.join(carry, on=[*key, CHUNK], how="left")
     later = F.least(F.col("_in_chunk"), F.col("_after_chunks"))
     return out.withColumn(LATER_MIN, later).drop("_in_chunk", "_after_chunks", CHUNK)
+
+
+def with_position(df: DataFrame, key: Sequence[str], order: str, chunk: Column) -> DataFrame:
+    """Add ``_position``, a row's place from 1 along ``order`` within its key, and ``_total``, the key's rows.
+
+    Chunked like :func:`with_previous`: places inside each chunk, after the rows
+    of the chunks before it.
+    """
+    key = list(key)
+    inside = F.row_number().over(Window.partitionBy(*key, CHUNK).orderBy(order))
+    rows = df.withColumn(CHUNK, chunk).withColumn("_inside", inside)
+    sizes = rows.groupBy(*key, CHUNK).agg(F.count("*").alias("_n"))
+    whole = Window.partitionBy(*key)
+    earlier = F.sum("_n").over(whole.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select(*key, CHUNK, F.coalesce(earlier, F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("_total"))
+    out = rows.join(sizes, on=[*key, CHUNK])
+    return out.withColumn("_position", F.col("_before") + F.col("_inside")).drop("_before", "_inside", CHUNK)

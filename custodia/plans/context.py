@@ -93,5 +93,10 @@ class Captures:
         return hist.build_histories(self.observations, {name: self.stored(name) for name in HISTORIES})
 
     def history(self, name: str) -> DataFrame:
-        """Distinct stored rows plus appended rows of one history."""
-        return self.stored(name).distinct().unionByName(self.new_history_rows[name])
+        """Distinct stored rows plus appended rows of one history, which is built alone."""
+        new = hist.HISTORY_BUILDERS[name](self.observations, self.stored(name))
+        return self.stored(name).distinct().unionByName(new)
+
+    def histories(self, names=HISTORIES) -> dict[str, DataFrame]:
+        """Distinct stored rows plus appended rows of several histories, built in one pass."""
+        return {name: self.stored(name).distinct().unionByName(self.new_history_rows[name]) for name in names}

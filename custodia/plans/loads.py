@@ -10,6 +10,8 @@ fetch_id-ordered batches appends the same rows as one load.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -325,6 +327,19 @@ def incremental_capture_load(spark: SparkSession, root: str) -> DataFrame:
     return counts.select(F.col("batch").cast("date").alias("batch_date"), "table_name", "row_count")
 
 
+def compact_stored_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Merge what daily loads left into few files; rows and files per stored table."""
+    store = Store(spark, work_dir(spark, "store"), base=root)
+    incremental_load(store, Captures(spark, root).parsed)
+    before = store.data_files()
+    store.merge_batches()
+    files = [(t, before[t], n) for t, n in store.data_files().items()]
+    counts = [store.table(t).agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(t)) for t in STORED_TABLES]
+    sizes = spark.createDataFrame(files, "table_name string, files_before long, files_after long")
+    out = reduce(DataFrame.unionByName, counts).join(sizes, "table_name")
+    return out.select("table_name", "row_count", "files_before", "files_after")
+
+
 def batch_date_of(rows: dict[str, DataFrame], parsed: DataFrame) -> dict[str, DataFrame]:
     """Each stored row with ``_batch``, the UTC date of the capture behind it."""
     times = parsed.select(F.col("fetch_id").alias("poll_id"), "fetched_at")

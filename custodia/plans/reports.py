@@ -13,7 +13,6 @@ from custodia.operators.histories import latest_rows
 from custodia.operators.sequence import PREV, time_chunk, value_chunk, with_previous
 from custodia.plans.context import Captures
 from custodia.plans.rosters import AS_OF
-from custodia.schemas import HISTORIES
 
 # Local days that the archive covers.
 FIRST_DAY, LAST_DAY = dt.date(2026, 3, 2), dt.date(2026, 4, 26)
@@ -45,7 +44,7 @@ def _latest_values(history_rows: dict[str, DataFrame], ids: DataFrame) -> DataFr
 def booking_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Every registered booking with the latest value of each tracked attribute."""
     ctx = Captures(spark, root)
-    rows = {name: ctx.history(name) for name in HISTORIES}
+    rows = ctx.histories()
     last_visit = ctx.visits.groupBy("inmate_id").agg(F.max_by(F.struct("checked", "status"), F.col("poll_id")).alias("_v"))
     base = ctx.registered.drop("_created_at")
     out = _latest_values(rows, base).join(last_visit, on="inmate_id", how="left")
@@ -59,7 +58,7 @@ def state_as_of(spark: SparkSession, root: str, at: dt.datetime = STATE_INSTANT)
     ctx = Captures(spark, root)
     kept = roster.kept_visits(ctx.visits, at)
     kept_ids = kept.select("poll_id")
-    rows = {name: ctx.history(name).join(kept_ids, on="poll_id", how="left_semi") for name in HISTORIES}
+    rows = {name: df.join(kept_ids, on="poll_id", how="left_semi") for name, df in ctx.histories().items()}
     summary = roster.visit_summary(kept).select("inmate_id", F.col("all_present").alias("present"))
     out = _latest_values(rows, summary)
     return out.select("inmate_id", *VALUE_COLUMNS, "present")
@@ -80,7 +79,7 @@ def bond_change_timeline(spark: SparkSession, root: str) -> DataFrame:
 def booking_change_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded change across the five histories, numbered per booking."""
     ctx = Captures(spark, root)
-    parts = [ctx.history(name).select(F.lit(name).alias("history"), "inmate_id", "poll_id") for name in HISTORIES]
+    parts = [df.select(F.lit(name).alias("history"), "inmate_id", "poll_id") for name, df in ctx.histories().items()]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -111,7 +110,12 @@ def custody_spans(spark: SparkSession, root: str) -> DataFrame:
     visits is spread over its hours instead of one task; the comparison itself
     is on poll_id, so it is exact whatever the chunking.
     """
-    visits = Captures(spark, root).visits.withColumn("_chunk", time_chunk(F.col("checked")))
+    return spans_of(Captures(spark, root).visits)
+
+
+def spans_of(visits: DataFrame) -> DataFrame:
+    """:func:`custody_spans` of given visits."""
+    visits = visits.withColumn("_chunk", time_chunk(F.col("checked")))
     c = F.col
     per = visits.groupBy("inmate_id").agg(
         F.min("checked").alias("first_seen"),

@@ -12,6 +12,12 @@ rerun after a failure never doubles rows. A batch becomes visible only when its
 marker exists, and the marker is written after its rows; a batch that failed
 midway is therefore invisible until it is rerun.
 
+Many loads leave many small files. :meth:`Store.merge_batches` writes the rows of
+all batches but the newest as one batch into a new folder, its generation, and
+then switches to it by writing one line under ``generations``. Files of earlier
+generations are left alone, since readers may still use them. One process loads
+or merges at a time; others open the store again to see the result.
+
 Batch ids are strings whose order is the load order. The given tables (for
 example an existing store exported as Parquet) act as the state before the
 first batch and are never rewritten.
@@ -19,6 +25,7 @@ first batch and are never rewritten.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +61,7 @@ ROWS_SCHEMA = T.StructType(
 # A marker names a completed batch and its kind: "load", or "repair" for a batch
 # that rebuilt some bookings (so readers must hide those bookings' older rows).
 MARKER_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("batch", T.StringType())])
+GENERATIONS = "generation int, folder string"
 
 
 class Store:
@@ -61,8 +69,15 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.home = path.rstrip("/")
         self.base = base
+        latest = self._generations()
+        #: The folder of the current generation; the first one is the store's own folder.
+        self.path = latest[-1][1] if latest else self.home
+
+    def _generations(self) -> list[tuple[int, str]]:
+        known = read_if_present(self.spark, GENERATIONS, f"{self.home}/generations")
+        return [] if known is None else sorted((r["generation"], r["folder"]) for r in known.collect())
 
     # -- reading ---------------------------------------------------------
     def _markers(self) -> list[tuple[str, str]]:
@@ -165,18 +180,55 @@ class Store:
                     *ROWS_SCHEMA.fieldNames()
                 )
             )
+        self._write_rows(reduce(DataFrame.unionByName, parts), self.path)
+        if ids is None:
+            ids = [batch] if isinstance(batch, str) else []
+        self.mark_complete(list(ids), "repair" if "repaired" in rows else "load")
+        return sorted(ids)
+
+    @staticmethod
+    def _write_rows(rows: DataFrame, folder: str) -> None:
         # Gather each batch's rows of a table into few files; large ones are split again.
-        union = reduce(DataFrame.unionByName, parts).hint("rebalance", F.col("batch"), F.col("table_name"))
         (
-            union.write.mode("overwrite")
+            rows.hint("rebalance", F.col("batch"), F.col("table_name"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch", "table_name")
-            .parquet(f"{self.path}/rows")
+            .parquet(f"{folder}/rows")
         )
-        if ids is None:
-            ids = [batch] if isinstance(batch, str) else []
-        self.mark_complete(list(ids), "repair" if "repaired" in rows else "load")
-        return sorted(ids)
+
+    def merge_batches(self) -> bool:
+        """Merge all completed batches but the newest, which can still be replaced; whether there was anything to merge.
+
+        The merged batch has the id of its last one. Rows that a repair hid are
+        dropped. Until the switch, the last step, the store reads as before.
+        """
+        *older, newest = self._markers() or [("", "")]
+        if len(older) < 2:
+            return False
+        merged = Store(self.spark, f"{self.home}/merged-{uuid.uuid4().hex[:12]}")
+        ids = [b for b, _ in older]
+        merged.write({t: self.appended(t, batches=ids) for t in STORE_TABLES if t != "repaired"}, ids[-1])
+        self._write_rows(self.batch_rows(newest[0]), merged.path)
+        merged.mark_complete([newest[0]], newest[1])
+        self._switch(merged.path)
+        return True
+
+    def _switch(self, folder: str) -> None:
+        known = self._generations()
+        line = self.spark.createDataFrame([(known[-1][0] + 1 if known else 1, folder)], GENERATIONS)
+        line.coalesce(1).write.mode("append").parquet(f"{self.home}/generations")
+        self.path = folder
+
+    def data_files(self) -> dict[str, int]:
+        """How many files hold rows of each stored table, those of the given tables included."""
+        files = {t: 0 if self.base is None else len(self.given(t).inputFiles()) for t in STORED}
+        rows = self._rows()
+        if rows is not None:
+            held = rows.where(F.col("batch").isin(self.completed())).select("table_name", "_metadata.file_path").distinct()
+            for name, n in held.groupBy("table_name").count().collect():
+                files[name] = files.get(name, 0) + n
+        return {t: files[t] for t in STORED}
 
     def mark_complete(self, ids: list[str], kind: str = "load") -> None:
         if not ids:
