@@ -11,6 +11,9 @@ expressions, joins and aggregates.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +88,9 @@ def _surrogate(value: Column, attempt: Column, key: str) -> Column:
     own = seed(value)
     longer = F.concat(value, F.repeat(F.right(value, F.lit(1)), F.floor(attempt / 4).cast("int")))
     host = F.regexp_extract(value, "@(.*)\\.[^.]+$", 1)
-    email = F.concat(_scrambled(F.substring_index(value, "@", 1), own), F.lit("@"), _scrambled(host, seed(host)),
+    # A longer name finds free addresses where the short ones are taken or have nothing to exchange, as in -@-.-
+    mailbox = F.concat(F.substring_index(value, "@", 1), F.repeat(F.lit("x"), F.floor(attempt / 4).cast("int")))
+    email = F.concat(_scrambled(mailbox, own), F.lit("@"), _scrambled(host, seed(host)),
                      F.regexp_extract(value, "\\.[^.]+$", 0))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(own, i) % 254 + 1).cast("string")), ".")
     country = F.regexp_extract(value, COUNTRY, 0)
@@ -129,6 +134,11 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     return done
 
 
+def secret_key() -> str:
+    """The secret in PII_KEY; without one, a secret drawn for this run alone, so nobody can work out its surrogates."""
+    return os.environ.get("PII_KEY") or secrets.token_hex(32)
+
+
 def _entities(text: Column) -> Column:
     """The pattern of a text's entities: those of any text, and the surnames that it introduces wherever they stand alone."""
     surnames = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){NAMED}"), F.lit(0)))

@@ -39,7 +39,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def anonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates for personal data and secrets, drawn with the secret in PII_KEY."""
-    replaced = pii.replace_entities(documents(spark, root), os.environ.get("PII_KEY", "unset"))
+    replaced = pii.replace_entities(documents(spark, root), pii.secret_key())
     return replaced.select("doc_id", "text", "lang", "source")
 
 

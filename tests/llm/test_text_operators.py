@@ -137,6 +137,16 @@ def test_surrogates_for_common_names_and_lone_surnames(spark):
     assert words[1] == words[4] != "Miller" and got[2].endswith("said that Millerton is far.") and got[3] == texts[3]
 
 
+def test_addresses_without_letters_get_surrogates(spark, monkeypatch):
+    # Made-up addresses.
+    texts = ["Mail -@-.- or _@-.-", "Mail %@1.-"]
+    got = {r.doc_id: r.text for r in pii.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    first, second = got[0].removeprefix("Mail ").split(" or ")
+    assert first != second and not {first, second} & {"-@-.-", "_@-.-"} and got[1] != texts[1]
+    monkeypatch.delenv("PII_KEY", raising=False)
+    assert pii.secret_key() != pii.secret_key()
+
+
 def test_surrogates_are_distinct(spark):
     values = spark.range(3000).select(F.concat(F.lit("10.0."), (F.col("id") / 250).cast("int"), F.lit("."), F.col("id") % 250).alias("value"))
     names = spark.createDataFrame([(a + b,) for a in "BCDFG" for b in "aeiou"], "value string")
