@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from custodia.schemas import MONEY
 
 # Month/day/four-digit year, zero padding optional.
-DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
 # The bail cell's no-bond sentinel, matched exactly.
 NO_BOND = "*NO BOND*"
 
 # A finite decimal number once thousands separators are removed.
-NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def parse_date(col: Column) -> Column:
@@ -29,7 +29,7 @@ def decode_height(col: Column) -> Column:
     """Packed height: character 1 is feet, characters 2-3 inches; else NULL."""
     feet = F.substring(col, 1, 1)
     inches = F.substring(col, 2, 2)
-    ok = feet.rlike("^[0-9]$") & inches.rlike("^[0-9]+$")
+    ok = feet.rlike(r"^[0-9]\z") & inches.rlike(r"^[0-9]+\z")
     return F.when(ok, feet.cast("int") * 12 + inches.cast("int"))
 
 

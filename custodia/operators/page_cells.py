@@ -55,11 +55,12 @@ PARAGRAPH = frozenset(("p",))
 
 # One token per match: comment, declaration or processing instruction (skipped),
 # raw-text element (its text is taken as it is), start or end tag, or text.
+# Attributes are read once, without going back, so a page cut off within a tag takes no longer.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*>?"
     r"|<(script|style)\b[^>]*>(.*?)(?:</\1\s*>|\Z)"
-    r"""|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')|=)*)>"""
+    r"""|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*+(?=>)|[^>]*+)>"""
     r"|([^<]+|<)",
     re.S | re.I,
 )

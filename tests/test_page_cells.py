@@ -71,3 +71,7 @@ def test_table_closes_an_open_paragraph():
 def test_script_text_belongs_to_its_cell():
     page = PAGE.replace("<td>180</td>", "<td><script>a&amp;<b</script>180</td>")
     assert extract_cells_from_html(page)["weight"] == "a&amp;<b180"
+
+
+def test_page_cut_off_within_a_tag():
+    assert extract_cells_from_html(PAGE + "<a " + 'b="c" ' * 2000) == extract_cells_from_html(PAGE)
