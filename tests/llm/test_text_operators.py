@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import time
 import zlib
 
 import pytest
@@ -215,6 +216,24 @@ def test_page_text_keeps_the_article_only():
     assert page_text.main_text(None) == page_text.main_text("<nav>x</nav>") == ""
 
 
+def test_page_text_keeps_paragraphs_whatever_their_class():
+    article = ('<h1 class="headline banner-title">Head</h1><p class="market-share">One two, three. Four, five.</p><p class="a" b">Third, one. Two.</p>'
+               '<p class="comment-policy">Six, seven. Eight, nine.</p><p class="menu-of-the-day">Soup, bread.</p>')
+    extra = '<div class="comments"><p>Nice, thanks. Really, it is!</p></div><div class=ad>Buy, now.</div>'
+    for tag in ("article", "div"):
+        page = f"<html><body><nav>Home</nav><{tag}>{article}{extra}</{tag}><footer>x</footer>"
+        assert page_text.main_text(page) == "Head\nOne two, three. Four, five.\nThird, one. Two.\nSix, seven. Eight, nine.\nSoup, bread."
+
+
+@pytest.mark.parametrize("junk", ['<a b="', "<a b='\">", '<a b="x" ', "<svg>", "<title ", "<!-- ", "</script ", "='\"<a >"])
+def test_page_text_reads_each_part_once(junk):
+    # Deliberately broken markup: reading it again from every tag would take minutes.
+    page = "<article><p>One two, three. Four, five.</p></article>" + junk * 50_000
+    start = time.process_time()
+    assert page_text.main_text(page).startswith("One two, three. Four, five.")
+    assert time.process_time() - start < 10
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     ids = spark.createDataFrame([], "doc_id long")
