@@ -2429,4 +2429,30 @@ Exhibit B - "Incompatible With Secondary Licenses" Notice
 """,
 }
 #: The Affero licence is the GNU General Public License, version 3, under its own name but for one section.
-TEXTS["AGPL-3.0"] = TEXTS["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+#: Section 13 of the Affero licence; its other terms are those of the GPL under its own name.
+NETWORK_USE = """\
+  13. Remote Network Interaction; Use with the GNU General Public License.
+
+  Notwithstanding any other provision of this License, if you modify the
+Program, your modified version must prominently offer all users
+interacting with it remotely through a computer network (if your version
+supports such interaction) an opportunity to receive the Corresponding
+Source of your version by providing access to the Corresponding Source
+from a network server at no charge, through some standard or customary
+means of facilitating copying of software.  This Corresponding Source
+shall include the Corresponding Source for any work covered by version 3
+of the GNU General Public License that is incorporated pursuant to the
+following paragraph.
+
+  Notwithstanding any other provision of this License, you have
+permission to link or combine any covered work with a work licensed
+under version 3 of the GNU General Public License into a single
+combined work, and to convey the resulting work.  The terms of this
+License will continue to apply to the part which is the covered work,
+but the work with which it is combined will remain governed by version
+3 of the GNU General Public License.
+
+"""
+_terms = TEXTS["GPL-3.0"][TEXTS["GPL-3.0"].index("TERMS AND CONDITIONS"):TEXTS["GPL-3.0"].index("END OF TERMS AND CONDITIONS")]
+_before, _after = _terms[:_terms.index("  13. ")], _terms[_terms.index("  14. "):]
+TEXTS["AGPL-3.0"] = _before.replace("GNU General", "GNU Affero General") + NETWORK_USE + _after.replace("GNU General", "GNU Affero General")

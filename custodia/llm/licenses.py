@@ -5,12 +5,19 @@ bigrams after normalising case, punctuation and white space. A passage may begin
 and end at any word, so notices are found inside longer lines and across
 paragraphs. The best one begins and ends with bigrams of the template, and sizes
 bound the coefficient, so most places of a text meet no template at all.
+
+Names of licences differ by a word or a digit. So a sentence that names one must
+also agree with the template in all words that tell licences apart (TELLING),
+those just before and after the passage included.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +26,23 @@ from pyspark.sql import functions as F
 from custodia.llm.license_texts import TEXTS
 from custodia.session import ensure_python_stage
 
+#: The GNU licences: their SPDX names, names in full and versions.
+GNU = [(f"{short}-{version}", notice.format(name=f"GNU {name} Public License", version=version.removesuffix(".0")))
+       for short, name, versions in (("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")), ("AGPL", "Affero General", ("3.0",)))
+       for version in versions for notice in (
+           "This work is licensed under the {name}, version {version}.",
+           """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free
+           Software Foundation, either version {version} of the License, or (at your option) any later version. This program is distributed in
+           the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+           PARTICULAR PURPOSE. See the {name} for more details.""",
+           """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free
+           Software Foundation, either version {version} of the License, or (at your option) any later version.""")]
+#: The Creative Commons licences, by their conditions and versions.
+COMMONS = [(f"CC-{short}-{version}", notice.format(short=short, name=name, version=version, scope=scope))
+           for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                               ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+           for version, scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+           for notice in ("Licensed under CC {short} {version}.", "This work is licensed under a Creative Commons {name} {version} {scope} License.")]
 #: Notices by SPDX identifier (or a plain name where there is none), as published or commonly written.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -37,12 +61,6 @@ TEMPLATES = [
         BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
         AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
         OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
@@ -63,21 +81,32 @@ TEMPLATES = [
         AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
         DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
         OR PERFORMANCE OF THIS SOFTWARE."""),
-    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
-    *TEXTS.items(),
+    *GNU, *COMMONS, *TEXTS.items(),
 ]
-#: Passages are first tried from so many places for each length of a template, then from all places near the best.
-PLACES = 200
+#: A passage is not sought further if overlapping ones can be better by no more than this share.
+CLOSE = 0.005
+#: Templates of up to so many words only name a licence; longer ones hold its terms.
+NAMING = 20
+#: Words that tell licences of like names apart, and what they stand for.
+TELLING = {str(n): str(n) for n in range(10)} | {f"v{n}": str(n) for n in range(1, 5)} | {
+    "nc": "nc", "noncommercial": "nc", "commercial": "nc", "sa": "sa", "sharealike": "sa", "alike": "sa", "nd": "nd", "noderivatives": "nd", "noderivs": "nd",
+    "derivative": "nd", "derivatives": "nd", "lesser": "lesser", "library": "lesser", "affero": "affero"}
+#: Words that may stand between a licence's name and its version or conditions.
+LINKING = frozenset("by clause license licence no non public share v version".split())
+SENTENCE_END = re.compile(r"(?<!\bv)[.!?;](?=\s)|\n\s*\n", re.I)
 
 #: ASCII punctuation separates words.
 SPACED = str.maketrans({c: " " for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"})
 
 
+def _telling(words: list[str]) -> tuple[str, ...]:
+    """What ``words`` say that tells licences apart; 2.0 is the same as 2."""
+    return tuple(TELLING[w] for before, w in zip(["", *words], words) if w in TELLING and not (w == "0" and before.lstrip("v").isdigit()))
+
+
 class Scanner:
     """Finds the passages of a text whose Dice coefficient with a template reaches the least."""
 
@@ -91,13 +120,13 @@ class Scanner:
                 pairs = Counter(zip(words, words[1:]))
                 for pair in pairs:
                     self.holders[pair].append(len(self.templates))
-                self.templates.append((name, pairs, len(words) - 1))
+                self.templates.append((name, pairs, len(words) - 1, _telling(words) if len(words) <= NAMING else None))
 
     def _from(self, first: int, hits: list[tuple[int, tuple[str, str]]], pairs: Counter, size: int) -> tuple[float, int, int]:
         """The best passage that begins at a hit: coefficient, first and last bigram."""
         start, left = hits[first][0], {}
         same, best = 0, (0.0, start, start)
-        for at, pair in hits[first:bisect_left(hits, (start + int(size * (2 - self.least) / self.least) + 1,))]:
+        for at, pair in hits[first:bisect_left(hits, (start + 2 * self._longest(size) + 1,))]:
             left[pair] = rest = left.get(pair, pairs[pair]) - 1
             if rest >= 0:
                 same += 1
@@ -106,18 +135,34 @@ class Scanner:
                     best = dice, start, at
         return best
 
-    def passages(self, hits: list[tuple[int, tuple[str, str]]], pairs: Counter, size: int) -> list[tuple[float, int, int]]:
-        """Passages like one template, from places and bigrams (hits) that are also in the template."""
-        fewest, longest = size * self.least / (2 - self.least), int(size * (2 - self.least) / self.least)
-        starts = [k for k, (at, _) in enumerate(hits) if bisect_left(hits, (at + longest + 1,)) - k >= fewest]
-        step = max(1, size // PLACES)
-        tried = {k: self._from(k, hits, pairs, size) for k in starts[::step]}
-        if step > 1:
-            near = [k for k, (dice, *_) in tried.items() if dice >= self.least - 2 * step / size]
-            if near:
-                top = max(near, key=lambda k: tried[k][0])
-                tried |= {k: self._from(k, hits, pairs, size) for k in starts if abs(k - top) < step}
-        return [found for found in tried.values() if found[0] >= self.least]
+    def _longest(self, size: int) -> int:
+        """The most bigrams of a passage like a template of ``size`` bigrams."""
+        return int(size * (2 - self.least) / self.least)
+
+    def passages(self, hits: list[tuple[int, tuple[str, str]]], pairs: Counter, size: int) -> Iterator[tuple[float, int, int]]:
+        """The best of each run of overlapping passages like one template, from places and bigrams (hits) that are also in the template.
+
+        A passage that begins d places later holds no more of the template's
+        bigrams and is at most d shorter, which bounds its coefficient. So the
+        places that cannot reach the goal are passed over, and none is missed. A
+        passage found is the best but for CLOSE, less than a word of short templates.
+        """
+        shortest = size * self.least / (2 - self.least) + size
+        best, k = None, 0
+        while k < len(hits):
+            at = hits[k][0]
+            if best and at > best[2]:
+                yield best
+                best = None
+            found = self._from(k, hits, pairs, size)
+            if found[0] >= self.least and (not best or found[0] > best[0]):
+                best = found
+            goal = best[0] * (1 + CLOSE) if best else self.least
+            free = self._longest(size) if goal > 1 else min(self._longest(size), shortest * (goal / found[0] - 1) - 1e-6)
+            after = at + free if not best else min(at + free, best[2] + 1)
+            k = max(k + 1, bisect_left(hits, (after,)))
+        if best:
+            yield best
 
     def scan(self, text: str | None) -> list[dict]:
         """Each licence of a text once, with its highest coefficient; a place belongs to the template that fits it best."""
@@ -128,11 +173,25 @@ class Scanner:
         for hit in hits:
             for k in holders[hit[1]]:
                 by_template[k].append(hit)
-        found = []
+        found, ends = [], None
+
+        def telling(start: int, end: int) -> tuple[str, ...]:
+            """What a passage says that tells licences apart, with the words that go on with it in its sentence."""
+            nonlocal ends
+            if ends is None:
+                ends = set(accumulate(len(part.translate(SPACED).split()) for part in SENTENCE_END.split(text)))
+            first, last = start, end + 2
+            while first > 0 and first not in ends and (words[first - 1] in TELLING or words[first - 1] in LINKING):
+                first -= 1
+            while last < len(words) and last not in ends and (words[last] in TELLING or words[last] in LINKING):
+                last += 1
+            return _telling(words[first:last])
+
         for k, own in by_template.items():
-            name, pairs, size = self.templates[k]
+            name, pairs, size, tells = self.templates[k]
             if len(own) >= size * self.least / (2 - self.least):
-                found += [(-dice * dice * (end - start + 1 + size), name, dice, start, end) for dice, start, end in self.passages(own, pairs, size)]
+                found += [(-dice * dice * (end - start + 1 + size), name, dice, start, end) for dice, start, end in self.passages(own, pairs, size)
+                          if tells is None or telling(start, end) == tells]
         licenses: dict[str, float] = {}
         taken = bytearray(len(words))
         for _, name, dice, start, end in sorted(found):

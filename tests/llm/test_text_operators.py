@@ -4,6 +4,8 @@ import itertools
 import os
 import time
 import zlib
+from collections import Counter
+from random import Random
 
 import pytest
 import xxhash
@@ -202,6 +204,31 @@ def test_licence_scan_finds_notices_anywhere():
         assert name in [x["license"] for x in scanner.scan(f"{long}\n{text}\n{long}")]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ["CC-BY-NC-4.0"]),
+    ("This work is licensed under the GNU General Public License, version 1", ["GPL-1.0"]),
+    ("Licensed under the Apache License, Version 1.1", []),
+    ("Licensed under the BSD 4-Clause License", []),
+    ("Licensed under the MIT License. 2 apples", ["MIT"]),
+    ("""This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by
+     the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""", ["GPL-3.0"])])
+def test_licence_scan_tells_like_names_apart(text, names):
+    assert [x["license"] for x in licenses.Scanner(licenses.TEMPLATES, 0.8).scan(text)] == names
+
+
+def test_licence_passages_equal_brute_force():
+    random, scanner = Random(5), licenses.Scanner([("x", " ".join(f"w{i % 23} v{i % 7}" for i in range(40)))], 0.8)
+    _, pairs, size, _ = scanner.templates[0]
+    for _ in range(60):
+        words = [w for _ in range(2) for w in ["o"] * random.randrange(9) + [
+            w if random.random() > 0.06 else "o" for i in range(random.randrange(25, 40)) for w in (f"w{i % 23}", f"v{i % 7}")]]
+        places = list(enumerate(zip(words, words[1:])))
+        best = max(2 * sum((Counter(p for _, p in places[a:b]) & pairs).values()) / (b - a + size) for a in range(len(places)) for b in range(a + 1, len(places) + 1))
+        found = [dice for dice, *_ in scanner.passages([hit for hit in places if hit[1] in pairs], pairs, size)]
+        assert max(found, default=0) == pytest.approx(best if best >= 0.8 else 0, rel=licenses.CLOSE)
+
+
 def test_page_text_keeps_articles_in_marked_wrappers():
     article = "<h1>Head</h1><p>One two, three. Four, five.</p><p>Six, seven. Eight, nine.</p>"
     for start in ("<body class='has-sidebar'>", "<body class='menu'>", "<div class='content no-ads'>", "<form id=page>", "<div class='social'>"):
