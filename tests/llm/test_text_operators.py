@@ -1,6 +1,7 @@
 """Text operators on small made-up tables, against the tokeniser library and brute force."""
 
 import itertools
+import math
 import os
 import time
 import zlib
@@ -178,6 +179,53 @@ def test_quality_knows_words_of_ordinary_shape(spark):
     assert all(accepted[i] for i in range(200)) and not any(accepted[1000 + i] for i in range(10))
 
 
+def plain_perplexity(trusted, text):
+    """Interpolated modified Kneser-Ney, straight from its definition."""
+    grams = [Counter(), Counter(), Counter()]
+    for words in trusted:
+        for k in range(3):
+            grams[k].update(zip(*(words[i:] for i in range(k + 1))))
+    for k in (0, 1):
+        before = Counter(g[1:] for g in grams[k + 1])
+        grams[k] = {g: before.get(g, 1) for g in grams[k]}
+
+    def discounts(counts):
+        n = [sum(c == k for c in counts.values()) for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] + n[2] else None
+        exact = [k - (k + 1) * y * n[k + 1] / n[k] if y is not None and n[k] else 0 for k in (1, 2, 3)]
+        return [d if 0 < d < k else 0.5 for k, d in enumerate(exact, 1)]
+
+    taken = [discounts(g) for g in grams]
+
+    def p(gram):
+        k = len(gram) - 1
+        if k < 0:
+            return 1 / (len(grams[0]) + 1)
+        same = {g: n for g, n in grams[k].items() if g[:-1] == gram[:-1]}
+        if not same:
+            return p(gram[1:])
+        d = {g: taken[k][min(n, 3) - 1] for g, n in same.items()}
+        return (same.get(gram, 0) - d.get(gram, 0) + sum(d.values()) * p(gram[1:])) / sum(same.values())
+
+    return math.exp(-sum(math.log(p(tuple(text[max(0, i - 2):i + 1]))) for i in range(len(text))) / len(text))
+
+
+def test_perplexity_equals_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PRIOR_WORDS", 0)
+    random = Random(3)
+    # Neighbouring words differ, as repeated ones have a sign of their own.
+    texts = [[f"{'ab'[i % 2]}{int(random.random() ** 2 * 9)}" for i in range(random.randrange(1, 30))] for _ in range(60)]
+    texts += [["a0"], ["new", "a0", "b0"], ["a0", "b0", "a1", "new"]]
+    table = spark.createDataFrame([(i, " ".join(t), "en", "x", i, 0.5) for i, t in enumerate(texts)],
+                                  "doc_id long, text string, lang string, model string, row long, perplexity double")
+    got = quality.judge(table, table.where("doc_id < 40").select("doc_id"))
+    assert got.columns == ["doc_id", "text", "lang", "model", "row", "perplexity", "threshold", "form_perplexity", "form_threshold", "accepted"]
+    rows = {r.doc_id: r for r in got.collect()}
+    assert len(rows) == len(texts) and all(r.model == "x" and r.row == i for i, r in rows.items())
+    for i in range(40, len(texts)):
+        assert rows[i].perplexity == pytest.approx(plain_perplexity(texts[:40], texts[i]), rel=1e-4), texts[i]
+
+
 def test_quality_of_a_small_language_is_its_own(spark):
     rows = [(100 * n + i, " ".join(f"{chr(97 + n)}{(i * k + n) % (5 + n)}" for k in range(20)), f"l{n:02}") for n in range(18) for i in range(25 - n)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
