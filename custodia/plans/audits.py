@@ -9,13 +9,14 @@ from custodia.functions import ids
 from custodia.operators.sequence import LATER_MIN, time_chunk, with_later_min
 from custodia.plans.context import Captures
 from custodia.schemas import STORED
+from custodia.session import materialized
 
 # The two capture sources.
 SOURCES = ("intake", "poll")
 
 
 def capture_validation(spark: SparkSession, root: str) -> DataFrame:
-    """One row per capture and each expected property of the source it breaks."""
+    """One row per capture and each expected property of the source it breaks, written as a table of their own."""
     fetches = Captures(spark, root).fetches
     c = F.col
     rows = fetches.select(
@@ -38,7 +39,8 @@ def capture_validation(spark: SparkSession, root: str) -> DataFrame:
         "other_day": (r["source"] == "intake") & (id_day != ids.local_date(r["fetched_at"])),
     }
     flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()])
-    return per_id.select("fetch_id", F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("failed_check"))
+    failed = per_id.select("fetch_id", F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("failed_check"))
+    return materialized(failed, "failed_checks")
 
 
 def duplicate_captures(spark: SparkSession, root: str) -> DataFrame:

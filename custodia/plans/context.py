@@ -18,7 +18,8 @@ from custodia.operators import histories as hist
 from custodia.operators import parse
 from custodia.operators.visits import register_bookings, visit_log
 from custodia.schemas import HISTORIES, STORED
-from custodia.session import materialized
+from custodia.session import materialized, work_dir
+from custodia.sources.store import Store
 from custodia.sources.tables import capture_columns, distinct_captures, read_fetches, read_table, table_path
 
 
@@ -42,6 +43,12 @@ class Captures:
     def store(self) -> dict[str, DataFrame]:
         return {name: self.stored(name) for name in STORED}
 
+    def appended(self, rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Append ``rows`` to their tables as the first batch of a new store over the given tables, and read them back."""
+        store = Store(self.spark, work_dir(self.spark, "store"), base=self.root)
+        batches = store.write(rows, "000001")
+        return {name: store.appended(name, batches=batches) for name in rows}
+
     # -- captures --------------------------------------------------------
     @cached_property
     def captures(self) -> DataFrame:

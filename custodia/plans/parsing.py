@@ -137,13 +137,14 @@ def parse_weight(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Present pages as typed observations."""
-    return Captures(spark, root, materialize=False).observations
+    """Present pages as typed observations, written as a table of their own."""
+    return materialized(Captures(spark, root, materialize=False).observations, "observations")
 
 
 def parse_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Status-200 pages that cannot become observations, with the first reason."""
-    return Captures(spark, root, materialize=False).rejects
+    """Status-200 pages that cannot become observations, with the first reason, set aside in a store."""
+    ctx = Captures(spark, root, materialize=False)
+    return ctx.appended({"rejects": ctx.rejects})["rejects"]
 
 
 def booking_ids(spark: SparkSession, root: str) -> DataFrame:

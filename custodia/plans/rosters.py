@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators import roster
 from custodia.plans.context import Captures
-from custodia.session import work_dir
+from custodia.session import materialized, work_dir
 from custodia.streaming.ingest import current_worklist, publish_worklist
 
 #: The end of 26 April 2026 in Chicago.
@@ -48,11 +48,11 @@ def regular_cohort(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -
 
 
 def revisit_worklist(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Ranked revisit order alternating priority and regular bookings."""
+    """Ranked revisit order alternating priority and regular bookings, written as a table of its own."""
     ctx = Captures(spark, root)
     priority = roster.priority_cohort(ctx.visits, _bonds(ctx), as_of)
     regular = roster.regular_cohort(roster.active_roster(ctx.visits, as_of), priority)
-    return roster.revisit_worklist(priority, regular)
+    return materialized(roster.revisit_worklist(priority, regular), "worklist")
 
 
 #: When the default worklist to go on with was published, and when a restarted poller takes it up.

@@ -1,4 +1,7 @@
-"""Jobs that log visits, register bookings and build change-only histories."""
+"""Jobs that log visits, register bookings and build change-only histories.
+
+Jobs that make new rows of a stored table append them to a store and return what it holds.
+"""
 
 from __future__ import annotations
 
@@ -14,12 +17,14 @@ from custodia.schemas import HISTORIES
 
 def visit_log(spark: SparkSession, root: str) -> DataFrame:
     """One ordered visit per present or absent response."""
-    return Captures(spark, root, materialize=False).visit_log
+    ctx = Captures(spark, root, materialize=False)
+    return ctx.appended({"poll": ctx.visit_log})["poll"]
 
 
 def register_bookings(spark: SparkSession, root: str) -> DataFrame:
     """New bookings from their first intake observation; stored ones never change."""
-    return Captures(spark, root, materialize=False).new_bookings
+    ctx = Captures(spark, root, materialize=False)
+    return ctx.appended({"inmate": ctx.new_bookings})["inmate"]
 
 
 def registration_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +63,7 @@ def latest_history_rows(spark: SparkSession, root: str) -> DataFrame:
 def _history_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         ctx = Captures(spark, root)
-        return hist.HISTORY_BUILDERS[name](ctx.observations, ctx.stored(name))
+        return ctx.appended({name: hist.HISTORY_BUILDERS[name](ctx.observations, ctx.stored(name))})[name]
 
     return job
 
@@ -77,7 +82,8 @@ court_date_history.__doc__ = "New court-date rows: first sightings never stored
 
 def all_histories(spark: SparkSession, root: str) -> DataFrame:
     """Which visits add a row to which of the five histories, from one parse."""
-    return hist.all_histories(Captures(spark, root).new_history_rows)
+    ctx = Captures(spark, root)
+    return hist.all_histories(ctx.appended(ctx.new_history_rows))
 
 
 def unseen_rows(spark: SparkSession, root: str) -> DataFrame:
