@@ -4,7 +4,9 @@ Vectors are compared in blocks of descending length. All are rotated so that the
 first dimensions carry most of the corpus's energy (singular vectors of all
 vectors); the product over these plus the Cauchy-Schwarz bound of the rest is an
 upper bound of the score. A query skips every vector whose bound is below its
-k-th best score so far, and every block whose longest vector is too short.
+k-th best score so far. Blocks whose longest vector is too short for all queries
+of a block are left out before any vectors are joined; the others are dealt out to
+one task each.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from custodia.session import ensure_python_stage, work_dir
 
 #: Share of the dimensions whose products are formed first; vectors tested at a time.
 LEADING, STEP = 0.5, 512
+#: What rounding may take from a bound, as a share and at least.
+SLACK = 1e-6
 #: Above this size a sum of products might not be exact in double precision.
 EXACT = 2.0 ** 52
 
@@ -61,7 +65,7 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     least = least.copy()
     for a in range(0, len(ids), STEP):
         b = min(a + STEP, len(ids))
-        slack = 1e-6 * (1 + q_norm * v_norm[a])
+        slack = SLACK * (1 + q_norm * v_norm[a])
         live = np.flatnonzero(q_norm * v_norm[a:b].max() + slack >= least)
         if not len(live):
             continue
@@ -133,11 +137,20 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
     kth = seeded.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least")).where(F.col("n") == k)
 
     def thresholds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """By block of queries, the scores to beat and the length (reach) below which no vector beats any of them."""
         for batch in batches:
             known = [dict(zip(a or [], b or [])) for a, b in zip(batch.column("of").to_pylist(), batch.column("scores").to_pylist())]
             ids = [np.frombuffer(x, np.int64).tolist() for x in batch.column("q_ids").to_pylist()]
-            least = [np.array([own.get(i, -np.inf) for i in block], float).tobytes() for own, block in zip(known, ids)]
-            yield pa.RecordBatch.from_arrays([batch.column("q_block"), pa.array(least, pa.binary())], ["q_block", "least"])
+            least = [np.array([own.get(i, -np.inf) for i in block], float) for own, block in zip(known, ids)]
+            norms = [np.linalg.norm(numbers(v.as_py(), float, len(block)), axis=1) for v, block in zip(batch.column("q_vectors"), ids)]
+            reach = [float(np.where(n > 0, (a - SLACK) / np.where(n > 0, n * (1 + SLACK), 1), -np.inf).min()) for a, n in zip(least, norms)]
+            yield pa.RecordBatch.from_arrays([batch.column("q_block"), pa.array([a.tobytes() for a in least], pa.binary()), pa.array(reach, pa.float64())],
+                                             ["q_block", "least", "reach"])
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            longest = [float(np.linalg.norm(numbers(v.as_py(), float, n.as_py()), axis=1).max()) for v, n in zip(batch.column("vectors"), batch.column("size"))]
+            yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("block"), pa.array(longest, pa.float64())], ["part", "block", "longest"])
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,8 +160,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
 
     by_block = (renamed.select("q_block", "q_ids").mapInArrow(members, "q_block long, query_id long").join(kth, "query_id").groupBy("q_block")
                 .agg(F.collect_list(F.struct("query_id", "least")).alias("known")).select("q_block", F.col("known.query_id").alias("of"), F.col("known.least").alias("scores")))
-    least = renamed.select("q_block", "q_ids").join(by_block, "q_block", "left").mapInArrow(thresholds, "q_block long, least binary")
+    least = written(renamed.select("q_block", "q_ids", "q_vectors").join(by_block, "q_block", "left").mapInArrow(thresholds, "q_block long, least binary, reach double"),
+                    f"{folder}/least")
     others = blocks.join(F.broadcast(first), ["part", "block"], "left_anti")
-    rest = renamed.join(least, "q_block").join(others, "part").mapInArrow(search, found)
+    sizes = others.select("part", "block", "size", "vectors").mapInArrow(lengths, "part string, block long, longest double")
+    pairs = renamed.select("part", "q_block").join(least.select("q_block", "reach"), "q_block").join(sizes, "part").where("longest >= reach").select("q_block", "block")
+    # A number of partitions of its own keeps Spark from gathering these few but costly rows in one task.
+    tasks = 2 * blocks.count() + 1
+    dealt = pairs.join(renamed, "q_block").join(least.select("q_block", "least"), "q_block").repartition(tasks, "block")
+    rest = dealt.join(others.drop("part").repartition(tasks, "block"), "block").mapInArrow(search, found)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return seeded.unionByName(rest).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

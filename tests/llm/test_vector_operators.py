@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from custodia.llm import vector_groups, vector_topk
+from custodia.llm import vector_blocks, vector_groups, vector_topk
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,10 @@ def usable(rows):
     return [r for r in rows if r[1] and all(x is not None and math.isfinite(x) for x in r[1])]
 
 
-def test_top_products_equal_brute_force(spark, rows):
+@pytest.mark.parametrize("block", [2048, 16])
+def test_top_products_equal_brute_force(spark, rows, block, monkeypatch):
+    monkeypatch.setattr(vector_topk, "BLOCK", block)
+    monkeypatch.setattr(vector_blocks, "BLOCK", block)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     got = {tuple(r) for r in vector_topk.top_products(table, table.where("vec_id % 50 = 0")).collect()}
     scaled = {i: [math.floor(256 * float(np.float32(x))) for x in v] for i, v, _ in usable(rows)}
