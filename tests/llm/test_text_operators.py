@@ -75,6 +75,13 @@ def test_packing_balances_cost():
     assert max(sum(map(cost.of, sums[s])) for s in sums) <= cost.of(2048)
 
 
+def test_packing_spreads_costly_documents():
+    """Filling sequences one after another would put two long documents, which cost most, into half of them."""
+    lengths = [1000] * 20 + [100] * 210
+    long = Counter(s for s, _, _, _, n in packing.assign(lengths, 2048, packing.Cost()) if n > 500)
+    assert sum(long.values()) >= 19 and max(long.values()) == 1
+
+
 def slow_fingerprint(text):
     words = (text or "").encode().lower().split()
     if not words:
