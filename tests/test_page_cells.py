@@ -1,5 +1,8 @@
 """Cell addressing of booking pages: sibling tables, direct rows, td cells, decoded text."""
 
+from random import Random
+
+from custodia.operators import page_cells
 from custodia.operators.page_cells import extract_cells_from_html
 
 # A made-up page in the lookup's layout; all values are invented for the test.
@@ -75,3 +78,24 @@ def test_script_text_belongs_to_its_cell():
 
 def test_page_cut_off_within_a_tag():
     assert extract_cells_from_html(PAGE + "<a " + 'b="c" ' * 2000) == extract_cells_from_html(PAGE)
+
+
+def test_plain_pages_need_no_tree(monkeypatch):
+    want = extract_cells_from_html(PAGE)
+    monkeypatch.setattr(page_cells, "_parse", None)
+    assert extract_cells_from_html(PAGE) == want and want["name"] == "SAMPLE, ALEX\xa0"
+
+
+def test_damaged_pages_read_the_same_with_and_without_a_tree():
+    # Made-up damage to the made-up page.
+    random, empty = Random(4), dict.fromkeys(page_cells.RAW_FIELDS)
+    parts = """<td> </td> <p> </p> <table> </table> <tr> </tr> <!-- --> <th> </th> <b> </b> <br/> <tbody> </tbody> &amp &am ; < > <script> </script> " ' = <td/>""".split()
+    plain = 0
+    for _ in range(3000):
+        page = PAGE
+        for _ in range(random.randrange(1, 4)):
+            place = page.find("<", random.randrange(len(page) - 8))
+            page = page[:place] + random.choice(parts) + page[place + random.choice([0, 0, 4, 5]):]
+        plain += page_cells._PLAIN_PAGE.match(page) is not None
+        assert extract_cells_from_html(page) == page_cells._cells_by_tree(page, empty), page
+    assert 100 < plain < 2900
