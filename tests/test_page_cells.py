@@ -1,9 +1,14 @@
 """Cell addressing of booking pages: sibling tables, direct rows, td cells, decoded text."""
 
+import datetime as dt
 from random import Random
 
+import pytest
+
 from custodia.operators import page_cells
 from custodia.operators.page_cells import extract_cells_from_html
+from custodia.plans import parsing
+from custodia.schemas import FETCHES
 
 # A made-up page in the lookup's layout; all values are invented for the test.
 PAGE = """<html><body>
@@ -99,3 +104,14 @@ def test_damaged_pages_read_the_same_with_and_without_a_tree():
         plain += page_cells._PLAIN_PAGE.match(page) is not None
         assert extract_cells_from_html(page) == page_cells._cells_by_tree(page, empty), page
     assert 100 < plain < 2900
+
+
+@pytest.mark.parametrize("job", [parsing.split_multiline])
+def test_jobs_parse_each_page_once(spark, tmp_path, job):
+    at = dt.datetime(2024, 1, 6, tzinfo=dt.timezone.utc)
+    capture = {"fetch_id": 1, "source": "intake", "requested_id": "2024-0105001", "http_status": 200, "fetched_at": at, "archived_at": at, "html": PAGE}
+    spark.createDataFrame([tuple(capture[name] for name in FETCHES.fieldNames())], FETCHES).write.parquet(f"{tmp_path}/fetches.parquet")
+    rows = job(spark, str(tmp_path))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 1
+    assert plan.count("ArrowEvalPython") == 1
