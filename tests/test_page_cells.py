@@ -106,7 +106,7 @@ def test_damaged_pages_read_the_same_with_and_without_a_tree():
     assert 100 < plain < 2900
 
 
-@pytest.mark.parametrize("job", [parsing.split_multiline, parsing.parse_weight, parsing.extract_page_fields, parsing.flatten_multiline])
+@pytest.mark.parametrize("job", [parsing.split_multiline, parsing.parse_weight, parsing.extract_page_fields, parsing.flatten_multiline, parsing.split_charges])
 def test_jobs_parse_each_page_once(spark, tmp_path, job):
     at = dt.datetime(2024, 1, 6, tzinfo=dt.timezone.utc)
     capture = {"fetch_id": 1, "source": "intake", "requested_id": "2024-0105001", "http_status": 200, "fetched_at": at, "archived_at": at, "html": PAGE}
